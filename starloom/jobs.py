@@ -18,9 +18,19 @@ from starloom.operators.quality import (
     row_counts,
     sample_row,
 )
+from starloom.operators.keys import dense_keys_of
+from starloom.plans import customers, integrity, profiling, refresh, reports
 from starloom.plans import star as star_plans
 from starloom.schemas import RAW_TABLE
-from starloom.sources.extract import read_order_extract
+from starloom.session import join_path, warehouse_root
+from starloom.sources import landing as landing_io
+from starloom.sources import warehouse
+from starloom.sources.extract import (
+    read_extract_delta,
+    read_extract_lines,
+    read_extract_with_delta,
+    read_order_extract,
+)
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,3 +111,153 @@ def raw_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_raw_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order_id of one arbitrary raw row."""
     return sample_row(_raw(spark, source_dir), ["order_id"])
+
+
+# --- reports over the star --------------------------------------------------
+
+
+def _report(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_star(spark, source_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    job.__qualname__ = fn.__name__
+    return job
+
+
+monthly_revenue = _report(reports.monthly_revenue)
+revenue_by_category = _report(reports.revenue_by_category)
+revenue_by_customer_state = _report(reports.revenue_by_customer_state)
+top_sellers_by_revenue = _report(reports.top_sellers_by_revenue)
+top_products_per_category = _report(reports.top_products_per_category)
+daily_order_counts = _report(reports.daily_order_counts)
+weekday_sales_profile = _report(reports.weekday_sales_profile)
+quarterly_revenue_growth = _report(reports.quarterly_revenue_growth)
+order_level_totals = _report(reports.order_level_totals)
+seller_review_scores = _report(reports.seller_review_scores)
+sales_reporting_view = _report(reports.sales_reporting_view)
+state_pair_flows = _report(reports.state_pair_flows)
+customer_seller_distance = _report(reports.customer_seller_distance)
+running_revenue_by_day = _report(reports.running_revenue_by_day)
+seller_active_months = _report(reports.seller_active_months)
+unused_dimension_members = _report(reports.unused_dimension_members)
+customer_repeat_rate = _report(customers.customer_repeat_rate)
+customer_rfm = _report(customers.customer_rfm)
+cohort_retention = _report(customers.cohort_retention)
+new_vs_returning_by_month = _report(customers.new_vs_returning_by_month)
+
+
+# --- profiles of the raw extract ---------------------------------------------
+
+
+def _profile(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_raw(spark, source_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    job.__qualname__ = fn.__name__
+    return job
+
+
+extract_column_profile = _profile(profiling.extract_column_profile)
+extract_duplicate_rows = _profile(profiling.extract_duplicate_rows)
+attribute_drift = _profile(profiling.attribute_drift)
+payment_reconciliation = _profile(profiling.payment_reconciliation)
+coordinate_quality_report = _profile(profiling.coordinate_quality_report)
+city_spelling_variants = _profile(profiling.city_spelling_variants)
+category_translation = _profile(profiling.category_translation)
+calendar_parts_per_row = _profile(profiling.calendar_parts_per_row)
+person_latest_profile = _profile(customers.person_latest_profile)
+
+
+def dense_key_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1..N for the distinct non-blank person ids, in text order."""
+    return dense_keys_of(_raw(spark, source_dir), "customer_unique_id")
+
+
+def customer_city_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer id's cities over time and whether each is current."""
+    raw = _raw(spark, source_dir)
+    return customers.customer_city_versions(raw, star_plans.build_dim_customer(raw))
+
+
+def fact_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invariant checks of the star built from the extract."""
+    raw = _raw(spark, source_dir)
+    return integrity.fact_key_integrity(star_plans.build_star(raw), raw)
+
+
+def fact_rejected_rows(
+    spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_quarantine"
+) -> DataFrame:
+    """Raw rows the fact leaves out, stored in the quarantine table and read back."""
+    root = root or warehouse_root(spark)
+    rejected = integrity.fact_rejected_rows(_raw(spark, source_dir))
+    schema = rejected.schema
+    warehouse.ensure_warehouse(spark, db, root, {"fact_rejected_rows": schema})
+    warehouse.overwrite_table(rejected, db, "fact_rejected_rows")
+    return warehouse.read_table(spark, db, "fact_rejected_rows")
+
+
+# --- landing and refreshes ----------------------------------------------------
+
+
+def land_extract(spark: SparkSession, source_dir: str, landing: str | None = None) -> DataFrame:
+    """Write the extract to the landing folder and read it back by the raw rules.
+
+    The rejected rows (text that the format cannot carry) are the side
+    output of :func:`starloom.sources.landing.land_raw`.
+    """
+    landing = landing or join_path(warehouse_root(spark), "landing", "order_extract")
+    landing_io.land_raw(_raw(spark, source_dir), landing)
+    return landing_io.read_delimited(spark, landing)
+
+
+def malformed_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed data lines whose field count or numbers do not fit the schema."""
+    return landing_io.malformed_lines(read_extract_lines(spark, source_dir))
+
+
+def refresh_with_delta(
+    spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_delta"
+) -> DataFrame:
+    """Reload the stored star from the extract plus its correction batch."""
+    root = root or warehouse_root(spark)
+    return refresh.load_star(spark, read_extract_with_delta(spark, source_dir), db, root)
+
+
+def _upserted(spark: SparkSession, source_dir: str, root: str | None, db: str):
+    root = root or warehouse_root(spark)
+    raw = _raw(spark, source_dir)
+    refresh.load_star(spark, raw, db, root)
+    refresh.upsert_star(spark, raw, read_extract_delta(spark, source_dir), db)
+    return refresh.stored_star(spark, db)
+
+
+def upsert_dim_customer(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+    """Customer dimension after merging the correction batch (type-1 upsert)."""
+    return _upserted(spark, source_dir, root, db).dim_customer
+
+
+def upsert_dim_product(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+    """Product dimension after merging the correction batch (type-1 upsert)."""
+    return _upserted(spark, source_dir, root, db).dim_product
+
+
+def upsert_dim_seller(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+    """Seller dimension after merging the correction batch (type-1 upsert)."""
+    return _upserted(spark, source_dir, root, db).dim_seller
+
+
+def append_fact_delta(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+    """Sales fact after the correction batch, keyed by the merged dimensions."""
+    return _upserted(spark, source_dir, root, db).fact_sales
+
+
+def dimension_changes_between_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entity members that are new or changed once the correction batch applies."""
+    before = star_plans.build_star(_raw(spark, source_dir))
+    after = star_plans.build_star(read_extract_with_delta(spark, source_dir))
+    return refresh.dimension_changes(before, after)

@@ -3,7 +3,7 @@
 from starloom.operators.filters import require_non_blank, require_not_null
 from starloom.operators.keys import assign_dense_key, dense_keys_of
 from starloom.operators.latest import latest_per_key
-from starloom.operators.lookup import hot_ids, lookup_key, lookup_keys
+from starloom.operators.lookup import enrich, hot_ids, lookup_key, lookup_keys
 from starloom.operators.quality import (
     EmptyTableError,
     check_non_empty,
@@ -20,6 +20,7 @@ __all__ = [
     "check_non_empty",
     "count_rows",
     "dense_keys_of",
+    "enrich",
     "has_rows",
     "hot_ids",
     "latest_per_key",

@@ -72,10 +72,29 @@ def lookup_key(
     Rows whose id is absent from ``dim`` (including NULL) are dropped.  Ids in
     ``dim`` must be unique, so rows never multiply.
     """
-    right = dim.select(id_col, key_col)
+    return enrich(df, dim, id_col, [key_col], hot, "inner", salt_buckets)
+
+
+def enrich(
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    columns: list[str],
+    hot: list | None = None,
+    how: str = "inner",
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``dim``'s ``columns`` to ``df`` by the unique key ``on``.
+
+    ``how`` is 'inner' or 'left'.  Rows of ``df`` whose ``on`` value is in
+    ``hot`` are spread over ``salt_buckets`` partitions by a deterministic
+    hash of the row, and only the matching dimension rows are copied once
+    per bucket, so a key holding a third of ``df`` is split across tasks.
+    """
+    right = dim.select(on, *columns)
     if not hot:
-        return df.join(right, id_col, "inner")
-    is_hot = F.col(id_col).isin(hot)
+        return df.join(right, on, how)
+    is_hot = F.col(on).isin(hot)
     # Deterministic salt, so a recomputed task sends each row to the same bucket.
     salted = df.withColumn(
         "_salt",
@@ -85,11 +104,11 @@ def lookup_key(
     )
     buckets = F.array(*[F.lit(i).cast("long") for i in range(salt_buckets)])
     right_salted = right.select(
-        id_col,
-        key_col,
+        on,
+        *columns,
         F.explode(F.when(is_hot, buckets).otherwise(F.array(F.lit(0).cast("long")))).alias("_salt"),
     )
-    return salted.join(right_salted, [id_col, "_salt"], "inner").drop("_salt")
+    return salted.join(right_salted, [on, "_salt"], how).drop("_salt")
 
 
 def lookup_keys(
