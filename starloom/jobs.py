@@ -25,6 +25,7 @@ from starloom.schemas import RAW_TABLE
 from starloom.session import join_path, warehouse_root
 from starloom.sources import landing as landing_io
 from starloom.sources import warehouse
+from starloom.streaming import late_rows
 from starloom.sources.extract import (
     read_extract_delta,
     read_extract_lines,
@@ -261,3 +262,8 @@ def dimension_changes_between_loads(spark: SparkSession, source_dir: str) -> Dat
     before = star_plans.build_star(_raw(spark, source_dir))
     after = star_plans.build_star(read_extract_with_delta(spark, source_dir))
     return refresh.dimension_changes(before, after)
+
+
+def stream_late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines whose purchase day lies more than 3 days before days seen earlier."""
+    return late_rows.late_row_report(read_extract_lines(spark, source_dir))

@@ -18,6 +18,9 @@ from starloom.functions.dates import calendar_columns, purchase_date
 from starloom.functions.text import non_blank
 from starloom.plans.star import DUCKDB_PURCHASE_DATE, TS
 from starloom.schemas import ENTITIES, RAW_COLUMNS, RAW_NAMES, RAW_TEXT_COLUMNS
+from starloom.session import ship_by_value
+
+ship_by_value(__name__)
 
 
 def extract_column_profile(raw: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ is used.  On a cluster the folder must come from ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import sys
 import tempfile
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,3 +52,13 @@ def join_path(root: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the Python functions of ``module_name`` by value.
+
+    Pandas UDFs and ``mapInPandas`` functions then run on executors that do
+    not have this package installed.  Such functions must only refer to the
+    standard library, pandas, numpy or pyarrow.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -31,6 +31,9 @@ from starloom.functions.text import (
     text_field,
 )
 from starloom.schemas import RAW_COLUMNS, RAW_DOUBLE_COLUMNS, RAW_NAMES, RAW_TEXT_COLUMNS
+from starloom.session import ship_by_value
+
+ship_by_value(__name__)
 
 # The header line written at the start of every landed file.
 HEADER = ",".join(RAW_NAMES)
@@ -75,15 +78,6 @@ def land_raw(df: DataFrame, path: str) -> DataFrame:
     return rows.where(flag)
 
 
-_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("block_start", T.LongType()),
-    ]
-)
-
-
 def _drop_file_first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     previous = None
     for pdf in batches:
@@ -113,9 +107,15 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     data = text.mapInPandas(_drop_file_first_lines, "value string, file_path string")
-    root = urlparse(path).path.rstrip("/") + "/"
-    rel = F.substring(F.col("file_path"), F.instr(F.col("file_path"), root) + len(root), 1 << 30)
-    return data.select("value", F.when(F.instr("file_path", root) > 0, rel).otherwise(F.col("file_path")).alias("source_file"))
+    return data.select("value", relative_source("file_path", path).alias("source_file"))
+
+
+def relative_source(file_path: str, root: str) -> Column:
+    """A file's path relative to the landing folder ``root``."""
+    prefix = urlparse(root).path.rstrip("/") + "/"
+    at = F.instr(F.col(file_path), prefix)
+    rel = F.substring(F.col(file_path), at + len(prefix), 1 << 30)
+    return F.when(at > 0, rel).otherwise(F.col(file_path))
 
 
 def parse_fields(line: Column | str) -> list[Column]:
