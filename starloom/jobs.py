@@ -19,7 +19,7 @@ from starloom.operators.quality import (
     sample_row,
 )
 from starloom.operators.keys import dense_keys_of
-from starloom.plans import customers, integrity, profiling, refresh, reports
+from starloom.plans import analytics, customers, integrity, profiling, refresh, reports
 from starloom.plans import star as star_plans
 from starloom.schemas import RAW_TABLE
 from starloom.session import join_path, warehouse_root
@@ -267,3 +267,31 @@ def dimension_changes_between_loads(spark: SparkSession, source_dir: str) -> Dat
 def stream_late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lines whose purchase day lies more than 3 days before days seen earlier."""
     return late_rows.late_row_report(read_extract_lines(spark, source_dir))
+
+
+# --- analytics ---------------------------------------------------------------
+
+approx_distinct_customers_by_month = _report(analytics.approx_distinct_customers_by_month)
+approx_price_quantiles_by_category = _report(analytics.approx_price_quantiles_by_category)
+approx_top_sellers = _report(analytics.approx_top_sellers)
+sampled_revenue_estimate = _report(analytics.sampled_revenue_estimate)
+customer_identity_groups = _profile(analytics.customer_identity_groups)
+
+
+def seller_geo_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers grouped into regional clusters by their latest coordinates."""
+    return analytics.seller_geo_clusters(star_plans.build_dim_seller(_raw(spark, source_dir)))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons segmented by recency, frequency and value (k-means)."""
+    return analytics.rfm_segments(customers.customer_rfm(_star(spark, source_dir)))
+
+
+def low_review_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Low-review probabilities for holdout orders from a model trained on earlier ones.
+
+    The fitted pipeline is saved under the warehouse root unless a path is given.
+    """
+    model_path = model_path or join_path(warehouse_root(spark), "models", "low_review")
+    return analytics.low_review_model(_star(spark, source_dir), model_path)
