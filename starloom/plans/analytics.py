@@ -236,17 +236,23 @@ def seller_geo_clusters(dim_seller: DataFrame, k: int | None = None, seed: int =
             F.lit(None).cast("double").alias("center_lng"),
             F.lit(None).cast("double").alias("distance_km"),
         )
-    k = k or max(1, min(50, int(math.sqrt(n / 2))))
-    k = min(k, n)
+    # k-means needs at least two clusters; a single seller is its own cluster.
+    k = min(max(2, k or min(50, int(math.sqrt(n / 2)))), n)
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    if n < 2:
+        assigned = features.select("seller_id", F.lit(0).alias("cluster"))
+        vectors = [tuple(r) for r in points.select("x", "y", "z").collect()]
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+        assigned = model.transform(features).select("seller_id", F.col("cluster").cast("int"))
+        vectors = [tuple(c) for c in model.clusterCenters()]
+    # k centres (at most 50): a small local table, broadcast to the sellers.
     centers = [
         (i, math.degrees(math.atan2(c[2], math.hypot(c[0], c[1]))), math.degrees(math.atan2(c[1], c[0])))
-        for i, c in enumerate(model.clusterCenters())
+        for i, c in enumerate(vectors)
     ]
     spark = dim_seller.sparkSession
     center_df = F.broadcast(spark.createDataFrame(centers, "cluster int, center_lat double, center_lng double"))
-    assigned = model.transform(features).select("seller_id", F.col("cluster").cast("int"))
     out = sellers.join(assigned, "seller_id", "left").join(center_df, "cluster", "left")
     return out.select(
         "seller_id",
