@@ -121,7 +121,7 @@ def approx_top_sellers(star: Star, share: float = 0.01) -> DataFrame:
 
 def sampled_revenue_estimate(star: Star, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Total revenue estimated from an independent per-row sample (Bernoulli)."""
-    sample = star.fact_sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = star.fact_measures.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("item_revenue"), F.lit(0.0)) / fraction).alias("estimated_revenue"),

@@ -45,7 +45,7 @@ from starloom.sources.warehouse import ensure_warehouse, overwrite_table, read_t
 
 def stored_star(spark: SparkSession, db: str) -> Star:
     """The five stored star tables as DataFrames."""
-    return Star(*[read_table(spark, db, t) for t in STAR_TABLES])
+    return Star(**{t: read_table(spark, db, t) for t in STAR_TABLES})
 
 
 def audit(spark: SparkSession, db: str) -> DataFrame:

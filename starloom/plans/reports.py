@@ -21,7 +21,7 @@ from starloom.plans.star import STAR_CTES, Star
 
 
 def _dated(star: Star) -> DataFrame:
-    return star.fact_sales.where(F.col("date_key").isNotNull())
+    return star.fact_measures.where(F.col("date_key").isNotNull())
 
 
 def _days(star: Star, *cols: str) -> DataFrame:
@@ -282,7 +282,7 @@ def running_revenue_by_day(star: Star) -> DataFrame:
 
 def seller_active_months(star: Star) -> DataFrame:
     """First and last selling month, active months and items per seller."""
-    per_day = _dated(star).groupBy("seller_key", "date_key").agg(F.count(F.lit(1)).alias("items"))
+    per_day = star.fact_sales.where(F.col("date_key").isNotNull()).groupBy("seller_key", "date_key").agg(F.count(F.lit(1)).alias("items"))
     months = per_day.join(_days(star, "full_date"), "date_key").withColumn(
         "month", F.substring("full_date", 1, 7)
     )

@@ -16,8 +16,6 @@ The SQL constants state the same results in DuckDB's dialect over a relation
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,37 +113,69 @@ def build_fact_sales(
     )
 
 
-@dataclass
 class Star:
-    """The five star tables built from one raw extract."""
+    """The five star tables of one raw extract, built on first use.
+
+    ``Star(raw=raw)`` derives every table from the raw rows when first
+    asked for it; ``Star(dim_date=..., ..., fact_sales=...)`` wraps stored
+    tables.  The entity dimensions are materialised by their key assignment,
+    so the fact reads them back instead of recomputing the latest rows.
+    """
 
-    dim_date: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_seller: DataFrame
-    fact_sales: DataFrame
+    NAMES = ("dim_date", "dim_customer", "dim_product", "dim_seller", "fact_sales")
+
+    def __init__(self, raw: DataFrame | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown star tables: {sorted(unknown)}")
+        if raw is None and set(tables) != set(self.NAMES):
+            raise TypeError("give the raw rows or all five tables")
+        self._raw = raw
+        self._tables = dict(tables)
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raw = self._raw
+            if name == "dim_date":
+                self._tables[name] = build_dim_date(raw)
+            elif name == "fact_sales":
+                self._tables[name] = build_fact_sales(raw, self.dim_customer, self.dim_product, self.dim_seller)
+            else:
+                spec = next(e for e in ENTITIES if e.table == name)
+                self._tables[name] = build_entity_dim(raw, spec)
+        return self._tables[name]
+
+    dim_date = property(lambda self: self._table("dim_date"))
+    dim_customer = property(lambda self: self._table("dim_customer"))
+    dim_product = property(lambda self: self._table("dim_product"))
+    dim_seller = property(lambda self: self._table("dim_seller"))
+    fact_sales = property(lambda self: self._table("fact_sales"))
+
+    @property
+    def fact_measures(self) -> DataFrame:
+        """The fact's date key, order id and measures, without entity keys.
+
+        Every eligible raw row resolves in dimensions built from the same
+        rows, so when the star comes from raw rows these columns are read
+        straight from them, without building dimensions or joining.
+        """
+        cols = ["date_key", "order_id", *FACT_MEASURES]
+        if self._raw is None or "fact_sales" in self._tables:
+            return self.fact_sales.select(*cols)
+        return fact_eligible(self._raw).select(
+            date_key(purchase_date(TS)).alias("date_key"), "order_id", *FACT_MEASURES
+        )
 
     def tables(self) -> list[tuple[str, DataFrame]]:
-        return [
-            ("dim_date", self.dim_date),
-            ("dim_customer", self.dim_customer),
-            ("dim_product", self.dim_product),
-            ("dim_seller", self.dim_seller),
-            ("fact_sales", self.fact_sales),
-        ]
+        return [(name, self._table(name)) for name in self.NAMES]
 
     def dimension(self, spec: EntitySpec) -> DataFrame:
-        return getattr(self, spec.table)
+        return self._table(spec.table)
 
 
 def build_star(raw: DataFrame) -> Star:
-    """All five star tables from one raw extract.
-
-    The entity dimensions are materialised by their key assignment, so the
-    fact reads them back instead of recomputing the latest rows.
-    """
-    dc, dp, ds = (build_entity_dim(raw, e) for e in ENTITIES)
-    return Star(build_dim_date(raw), dc, dp, ds, build_fact_sales(raw, dc, dp, ds))
+    """The star of one raw extract (tables are built when first used)."""
+    return Star(raw=raw)
 
 
 # ---------------------------------------------------------------------------
