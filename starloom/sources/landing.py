@@ -209,3 +209,13 @@ MALFORMED_LINE_REPORT_SQL = (
     )
     + " FROM extract_lines WHERE line_no > 1)) WHERE problem IS NOT NULL"
 )
+
+# Rows of the extract that the landed text carries exactly, as read back.
+LAND_EXTRACT_SQL = (
+    f"SELECT {', '.join(RAW_NAMES)} FROM order_extract WHERE NOT ("
+    + " OR ".join(
+        [f"coalesce(regexp_matches({c}, '[,\\r\\n\\x00]') OR {c} = '\\N', false)" for c in RAW_TEXT_COLUMNS]
+        + [f"coalesce(isnan({c}) OR isinf({c}), false)" for c in RAW_DOUBLE_COLUMNS]
+    )
+    + ")"
+)
