@@ -83,7 +83,7 @@ def fact_key_integrity(star: Star, raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 FACT_REJECTED_ROWS_SQL = f"""
 SELECT {', '.join(RAW_NAMES)},

@@ -205,7 +205,7 @@ def calendar_parts_per_row(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the extract.
+# Expected-result SQL (DuckDB) over the extract.
 
 _PROFILE_PARTS = []
 for _c, _t in RAW_COLUMNS:

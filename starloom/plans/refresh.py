@@ -198,7 +198,7 @@ def dimension_changes(before: Star, after: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 REFRESH_WITH_DELTA_SQL = STAR_WITH_DELTA_CTES + """
 SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date

@@ -315,7 +315,7 @@ def unused_dimension_members(star: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the star of the extract.
+# Expected-result SQL (DuckDB) over the star of the extract.
 
 MONTHLY_REVENUE_SQL = STAR_CTES + """
 SELECT d.year, d.month, count(*) AS items, count(DISTINCT f.order_id) AS orders,

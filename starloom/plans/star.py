@@ -179,7 +179,7 @@ def build_star(raw: DataFrame) -> Star:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the star over a relation named ``raw``.
+# Expected-result SQL (DuckDB) for the star over a relation named ``raw``.
 
 # Calendar date named by the purchase text, or NULL.
 DUCKDB_PURCHASE_DATE = (

@@ -169,7 +169,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landed lines table.
+# Expected-result SQL (DuckDB) over the landed lines table.
 
 
 def _duck_field(i: int) -> str:

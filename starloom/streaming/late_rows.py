@@ -35,7 +35,7 @@ def late_row_report(lines: DataFrame, max_days: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landed lines table.
+# Expected-result SQL (DuckDB) over the landed lines table.
 STREAM_LATE_ROW_REPORT_SQL = """
 WITH p AS (
   SELECT file_name, landed_at, line_no,
