@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, importance, language, main_text, packing, token_files
+from starloom.llm import decontamination, importance, language, line_frequency, main_text, neural_scores, packing, token_files
 from starloom.llm.tokens import default_tokenizer
 from starloom.session import join_path, reliable_checkpoint
 
@@ -81,3 +81,16 @@ def sample_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ids = labels.where(good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TARGET_TEXTS)
     target = docs.join(F.broadcast(ids), "doc_id")
     return importance.gumbel_top(importance.importance(docs, target), 1.0 if share is None else share)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return line_frequency.quality_verdicts(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, by a model of nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = neural_scores.language_model_scores(docs, docs.where(~held_out))
+    return scores.withColumn("held_out", held_out)
