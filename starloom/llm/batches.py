@@ -17,6 +17,50 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 
 
+_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+_LETTER = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
+# A number for each byte, the same for A-Z as for a-z.
+SIGNS = (np.random.default_rng(5).integers(1, 1 << 63, 256, np.int64).astype(np.uint64) | np.uint64(1))[_LOWER]
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2**64."""
+    bases = (_BASE, pow(_BASE, -1, 1 << 64))
+    up, down = (np.cumprod(np.full(count, b, np.uint64)) for b in bases)
+    return up, down
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread 64-bit hashes evenly, equal ones alike."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, a number for each word's last two bytes, and the texts' bounds.
+
+    Words are parted by ASCII white space, and A-Z count as a-z.
+    """
+    data, bounds = flat_bytes(column)
+    letter = np.zeros(len(data) + 1, bool)
+    letter[:-1] = _LETTER[data]
+    starts, ends = letter[:-1].copy(), letter[:-1].copy()
+    starts[1:] &= ~letter[:-2]
+    ends &= ~letter[1:]
+    # Words end with their text, even where the next one follows at once.
+    inner = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
+    starts[inner], ends[inner - 1] = letter[inner], letter[inner - 1]
+    first, last = np.flatnonzero(starts), np.flatnonzero(ends)
+    up, down = powers(max(SLICE_BYTES, len(data)))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(SIGNS[data] * up[: len(data)], out=sums[1:])
+    hashes = mixed((sums[last + 1] - sums[first]) * down[first])
+    endings = _LOWER[data[last]].astype(np.int64) * 7 + _LOWER[data[np.maximum(last - 1, first)]] * 31
+    return hashes, endings, np.searchsorted(first, bounds)
+
+
 @lru_cache(maxsize=8)
 def _ship(application: str) -> None:
     """Runs once for each application; its name is only the key."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, importance, language, line_frequency, main_text, neural_scores, packing, token_files
+from starloom.llm import decontamination, importance, language, line_frequency, main_text, neural_scores, packing, repeats, similarity, token_files
 from starloom.llm.tokens import default_tokenizer
 from starloom.session import join_path, reliable_checkpoint
 
@@ -94,3 +94,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = neural_scores.language_model_scores(docs, docs.where(~held_out))
     return scores.withColumn("held_out", held_out)
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similarity.similar_groups(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of what is left."""
+    cut = repeats.without_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import flat_bytes, identified_texts, slices
+from starloom.llm.batches import hashed_words, identified_texts, mixed, slices
 from starloom.session import reliable_checkpoint
 
 CLASSES = 128
@@ -33,10 +33,6 @@ COMMON_WORDS = 1_000_000
 #: Tokens normalised together.
 BLOCK = 8_192
 
-_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-_IS_SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
-_SIGNS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.int64).astype(np.uint64) | np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
 END = np.int64(0)
 
 
@@ -45,30 +41,13 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Tokens are lower-cased words, and END after each text.
     """
-    data, bounds = flat_bytes(column)
-    data = _LOWER[data]
-    letter = ~_IS_SPACE[data]
-    new = letter.copy()
-    new[1:] &= ~letter[:-1]
-    inner = bounds[:-1][bounds[:-1] < len(data)]
-    new[inner] = letter[inner]
-    word_at = np.flatnonzero(new)
-    words_before = np.concatenate([[0], np.cumsum(new)])[bounds]
-    signs = data[letter]
-    first = np.concatenate([[0], np.cumsum(letter)])[word_at]
-    length = np.diff(np.append(first, len(signs)))
-    powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, _BASE))
-    place = np.arange(len(signs)) - np.repeat(first, length)
-    hashes = np.add.reduceat(_SIGNS[signs] * powers[place], first) if len(first) else np.zeros(0, np.uint64)
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * _BASE | np.uint64(1)
-    last = first + length - 1
-    ending = signs[last].astype(np.int64) * 7 + signs[np.maximum(last - 1, first)] * 31
+    hashes, endings, words_before = hashed_words(column)
     n_texts = len(column)
-    goes = np.arange(len(word_at)) + np.repeat(np.arange(n_texts), np.diff(words_before))
-    tokens = np.full(len(word_at) + n_texts, END)
-    tokens[goes] = hashes.view(np.int64)
+    goes = np.arange(len(hashes)) + np.repeat(np.arange(n_texts), np.diff(words_before))
+    tokens = np.full(len(hashes) + n_texts, END)
+    tokens[goes] = (hashes | np.uint64(1)).view(np.int64)
     classes = np.zeros(len(tokens), np.int64)
-    classes[goes] = OWN_CLASSES + ending % (CLASSES - OWN_CLASSES)
+    classes[goes] = OWN_CLASSES + endings % (CLASSES - OWN_CLASSES)
     return tokens, classes, words_before + np.arange(n_texts + 1)
 
 
@@ -208,7 +187,7 @@ def _scored(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network:
         sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (common, np.where(common, np.log10(np.maximum(counts, 0) + 0.1), 0), model)]
         ids = batch.column("doc_id").to_numpy()
         # A row for each text; its hash only deals the rows out evenly.
-        own = (ids.astype(np.uint64) * _BASE << np.uint64(1)).view(np.int64)
+        own = (mixed(ids.astype(np.uint64)) << np.uint64(1)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids), pa.array(own), pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names
         )
