@@ -8,6 +8,8 @@ lazily unless it must store tables on the way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.quality import (
@@ -35,9 +37,12 @@ from starloom.sources.extract import (
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = read_order_extract(spark, source_dir)
-    raw.createOrReplaceTempView(RAW_TABLE)
-    return raw
+    return read_order_extract(spark, source_dir)
+
+
+def _own(name: str) -> str:
+    """A database or folder name for this run alone, so that runs never overwrite each other's."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
 
 
 def _star(spark: SparkSession, source_dir: str) -> star_plans.Star:
@@ -191,10 +196,10 @@ def fact_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_rejected_rows(
-    spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_quarantine"
+    spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None
 ) -> DataFrame:
     """Raw rows the fact leaves out, stored in the quarantine table and read back."""
-    root = root or warehouse_root(spark)
+    root, db = root or warehouse_root(spark), db or _own("sales_quarantine")
     rejected = integrity.fact_rejected_rows(_raw(spark, source_dir))
     schema = rejected.schema
     warehouse.ensure_warehouse(spark, db, root, {"fact_rejected_rows": schema})
@@ -208,11 +213,12 @@ def fact_rejected_rows(
 def land_extract(spark: SparkSession, source_dir: str, landing: str | None = None) -> DataFrame:
     """Write the extract to the landing folder and read it back by the raw rules.
 
-    The rejected rows (text that the format cannot carry) are the side
-    output of :func:`starloom.sources.landing.land_raw`.
+    Rows that the format cannot carry are stored beside it, in a folder
+    whose name ends in ``_rejected``.
     """
-    landing = landing or join_path(warehouse_root(spark), "landing", "order_extract")
-    landing_io.land_raw(_raw(spark, source_dir), landing)
+    landing = landing or join_path(warehouse_root(spark), "landing", _own("order_extract"))
+    rejected = landing_io.land_raw(_raw(spark, source_dir), landing)
+    rejected.write.mode("overwrite").parquet(f"{landing.rstrip('/')}_rejected")
     return landing_io.read_delimited(spark, landing)
 
 
@@ -222,37 +228,37 @@ def malformed_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_with_delta(
-    spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_delta"
+    spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None
 ) -> DataFrame:
     """Reload the stored star from the extract plus its correction batch."""
-    root = root or warehouse_root(spark)
+    root, db = root or warehouse_root(spark), db or _own("sales_star_delta")
     return refresh.load_star(spark, read_extract_with_delta(spark, source_dir), db, root)
 
 
-def _upserted(spark: SparkSession, source_dir: str, root: str | None, db: str):
-    root = root or warehouse_root(spark)
+def _upserted(spark: SparkSession, source_dir: str, root: str | None, db: str | None):
+    root, db = root or warehouse_root(spark), db or _own("sales_star_upsert")
     raw = _raw(spark, source_dir)
     refresh.load_star(spark, raw, db, root)
     refresh.upsert_star(spark, raw, read_extract_delta(spark, source_dir), db)
     return refresh.stored_star(spark, db)
 
 
-def upsert_dim_customer(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+def upsert_dim_customer(spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None) -> DataFrame:
     """Customer dimension after merging the correction batch (type-1 upsert)."""
     return _upserted(spark, source_dir, root, db).dim_customer
 
 
-def upsert_dim_product(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+def upsert_dim_product(spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None) -> DataFrame:
     """Product dimension after merging the correction batch (type-1 upsert)."""
     return _upserted(spark, source_dir, root, db).dim_product
 
 
-def upsert_dim_seller(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+def upsert_dim_seller(spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None) -> DataFrame:
     """Seller dimension after merging the correction batch (type-1 upsert)."""
     return _upserted(spark, source_dir, root, db).dim_seller
 
 
-def append_fact_delta(spark: SparkSession, source_dir: str, root: str | None = None, db: str = "sales_star_upsert") -> DataFrame:
+def append_fact_delta(spark: SparkSession, source_dir: str, root: str | None = None, db: str | None = None) -> DataFrame:
     """Sales fact after the correction batch, keyed by the merged dimensions."""
     return _upserted(spark, source_dir, root, db).fact_sales
 
@@ -293,5 +299,5 @@ def low_review_model(spark: SparkSession, source_dir: str, model_path: str | Non
 
     The fitted pipeline is saved under the warehouse root unless a path is given.
     """
-    model_path = model_path or join_path(warehouse_root(spark), "models", "low_review")
+    model_path = model_path or join_path(warehouse_root(spark), "models", _own("low_review"))
     return analytics.low_review_model(_star(spark, source_dir), model_path)

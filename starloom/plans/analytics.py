@@ -1,6 +1,6 @@
 """Approximate aggregates, sampling, identity resolution and learned segments.
 
-* Sketch-based aggregates (HyperLogLog distinct counts, quantile sketches)
+* Sketch-based aggregates (distinct counts, frequent items, quantiles)
   merge partial sketches from every map task, so memory per group is fixed
   whatever the group's size.
 * ``customer_identity_groups`` finds connected components of the
@@ -40,32 +40,18 @@ def _days(star: Star, *cols: str) -> DataFrame:
 
 # --- sketches and samples ---------------------------------------------------
 
-# Below this estimate a month's distinct persons are counted exactly.
-EXACT_BELOW = 200
 
+def approx_distinct_customers_by_month(star: Star, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct persons per month, from one Theta sketch per month.
 
-def approx_distinct_customers_by_month(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct persons per month (HyperLogLog++, relative sd ``rsd``).
-
-    Months whose estimate is small are recounted exactly; only those months'
-    rows (a broadcast list of at most one row per calendar month) take part.
+    A sketch holds at most 2 ** ``log_entries`` hashes and is exact below that.
     """
     hot = _fact_hot(star, ["customer_key"])
     rows = star.fact_sales.where(F.col("date_key").isNotNull()).select("date_key", "customer_key")
     rows = rows.join(_days(star, "year", "month"), "date_key")
     rows = enrich(rows, star.dim_customer, "customer_key", ["customer_unique_id"], hot["customer_key"])
-    estimates = rows.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_persons")
-    )
-    small = estimates.where(F.col("approx_persons") < EXACT_BELOW).select("year", "month")
-    exact = (
-        rows.join(F.broadcast(small), ["year", "month"])
-        .groupBy("year", "month")
-        .agg(F.countDistinct("customer_unique_id").alias("_exact"))
-    )
-    return estimates.join(exact, ["year", "month"], "left").select(
-        "year", "month", F.coalesce("_exact", "approx_persons").alias("approx_persons")
-    )
+    persons = F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", log_entries))
+    return rows.groupBy("year", "month").agg(persons.cast("long").alias("approx_persons"))
 
 
 def approx_price_quantiles_by_category(star: Star, accuracy: int = 10_000) -> DataFrame:
@@ -96,27 +82,17 @@ def approx_price_quantiles_by_category(star: Star, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_top_sellers(star: Star, share: float = 0.01) -> DataFrame:
-    """Sellers holding more than ``share`` of the fact rows.
+def approx_top_sellers(star: Star, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Sellers holding more than ``share`` of the fact rows, with estimated item counts.
 
-    Candidates come from a bounded sample (at most ``2 / share`` ids); only
-    their rows are counted, so the counters held are bounded by the number
-    of candidates, and the reported counts are exact for them.
+    One frequent-items sketch over all rows tracks at most ``tracked`` sellers.
+    Fewer than ``1 / share`` sellers can hold such a share, so it lists them all.
     """
-    fact = star.fact_sales.select("seller_key")
-    n = fact.count()
-    candidates = [int(v) for v in hot_ids(fact, ["seller_key"], min_share=share)["seller_key"]]
-    if not candidates:
-        return star.dim_seller.select("seller_id", F.lit(0).cast("long").alias("approx_items")).limit(0)
-    counts = (
-        fact.where(F.col("seller_key").isin(candidates))
-        .groupBy("seller_key")
-        .agg(F.count(F.lit(1)).alias("approx_items"))
-        .where(F.col("approx_items") > share * n)
-    )
-    return counts.join(star.dim_seller.select("seller_key", "seller_id"), "seller_key").select(
-        "seller_id", "approx_items"
-    )
+    top = F.expr(f"approx_top_k(seller_key, {math.ceil(1 / share)}, {tracked})")
+    found = star.fact_sales.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    found = found.select("n", F.explode("top").alias("t")).where(F.col("t.count") > share * F.col("n"))
+    found = found.select(F.col("t.item").alias("seller_key"), F.col("t.count").alias("approx_items"))
+    return star.dim_seller.join(F.broadcast(found), "seller_key").select("seller_id", "approx_items")
 
 
 def sampled_revenue_estimate(star: Star, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -150,24 +126,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return emit.unionByName(selfs)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest node) for every node of an undirected graph.
 
-    ``edges`` has string columns ``a`` and ``b``.  Returns ``node``, ``label``.
+    ``edges`` has columns ``a`` and ``b`` of one type that can be ordered.  Returns ``node``, ``label``.
     Rounds alternate large-star and small-star until the edge set is stable;
     each round's edges are checkpointed, cutting the lineage.
     """
     e = reliable_checkpoint(_undirected(edges))
     signature = None
-    for _ in range(max_rounds):
+    while True:
         e = reliable_checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
         h = F.xxhash64("a", "b")
         sig = tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 31)))).first())
         if sig == signature:
             break
         signature = sig
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.groupBy("a").agg(F.min("b").alias("m")).select(
         F.col("a").alias("node"), F.least("a", "m").alias("label")
     )
@@ -207,12 +181,12 @@ def customer_identity_groups(raw: DataFrame) -> DataFrame:
 # --- learned segments and models ----------------------------------------------
 
 
-def seller_geo_clusters(dim_seller: DataFrame, k: int | None = None, seed: int = 11) -> DataFrame:
+def seller_geo_clusters(dim_seller: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
     """Regional seller clusters from coordinates (k-means on the unit sphere).
 
     Coordinates are turned into 3-D unit vectors so distances follow the
     globe.  Sellers with missing, out-of-range or (0, 0) coordinates get a
-    NULL cluster.  ``k`` defaults to about sqrt(sellers / 2), at most 50.
+    NULL cluster.  Fewer places than ``k`` give fewer clusters.
     """
     lat, lng = F.col("seller_lat"), F.col("seller_lng")
     valid = (
@@ -236,17 +210,15 @@ def seller_geo_clusters(dim_seller: DataFrame, k: int | None = None, seed: int =
             F.lit(None).cast("double").alias("center_lng"),
             F.lit(None).cast("double").alias("distance_km"),
         )
-    # k-means needs at least two clusters; a single seller is its own cluster.
-    k = min(max(2, k or min(50, int(math.sqrt(n / 2)))), n)
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
-    if n < 2:
-        assigned = features.select("seller_id", F.lit(0).alias("cluster"))
-        vectors = [tuple(r) for r in points.select("x", "y", "z").collect()]
+    places = [tuple(r) for r in points.select("x", "y", "z").distinct().limit(2).collect()]
+    if len(places) < 2:  # clustering needs two different places
+        assigned, vectors = features.select("seller_id", F.lit(0).alias("cluster")), places
     else:
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
         assigned = model.transform(features).select("seller_id", F.col("cluster").cast("int"))
         vectors = [tuple(c) for c in model.clusterCenters()]
-    # k centres (at most 50): a small local table, broadcast to the sellers.
+    # k centres : a small local table, broadcast to the sellers.
     centers = [
         (i, math.degrees(math.atan2(c[2], math.hypot(c[0], c[1]))), math.degrees(math.atan2(c[1], c[0])))
         for i, c in enumerate(vectors)
@@ -285,14 +257,15 @@ def rfm_segments(rfm: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
         F.log1p("frequency").alias("f"),
         F.log1p(F.greatest(F.coalesce("monetary", F.lit(0.0)), F.lit(0.0))).alias("m"),
     )
-    n = feats.count()
-    if n == 0:
+    feats = reliable_checkpoint(feats)  # several passes follow
+    # Clustering needs two different points; equal persons are one segment.
+    if feats.select("r", "f", "m").distinct().limit(2).count() < 2:
         return feats.select("customer_unique_id", "recency_days", "frequency", "monetary", F.lit(1).alias("segment"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster"),
+            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
         ]
     )
     scored = pipeline.fit(feats).transform(feats)

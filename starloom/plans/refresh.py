@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +26,6 @@ from starloom.operators.latest import latest_per_key
 from starloom.operators.lookup import enrich, hot_ids
 from starloom.operators.quality import check_non_empty, row_counts
 from starloom.plans.star import (
-    DIM_CUSTOMER_SQL,
-    DIM_PRODUCT_SQL,
-    DIM_SELLER_SQL,
-    STAR_WITH_DELTA_CTES,
     TS,
     Star,
     build_dim_date,
@@ -38,7 +33,7 @@ from starloom.plans.star import (
     build_fact_sales,
 )
 from starloom.schemas import ENTITIES, RAW_TABLE, STAR_TABLES, EntitySpec
-from starloom.session import reliable_checkpoint
+from starloom.session import reliable_checkpoint, staged_columns
 from starloom.sources.landing import register_raw
 from starloom.sources.warehouse import ensure_warehouse, overwrite_table, read_table
 
@@ -64,17 +59,14 @@ def load_star(spark: SparkSession, raw: DataFrame, db: str, root: str) -> DataFr
     """Replace the stored star with the star of ``raw``; return the row counts."""
     check_non_empty([(RAW_TABLE, raw)])
     ensure_warehouse(spark, db, root)
-    # Five loads read the raw rows; keep them once instead of re-parsing.
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_table(build_dim_date(raw), db, "dim_date")
-        for spec in ENTITIES:
-            overwrite_table(build_entity_dim(raw, spec), db, spec.table)
-        dims = {spec.table: read_table(spark, db, spec.table) for spec in ENTITIES}
-        fact = build_fact_sales(raw, dims["dim_customer"], dims["dim_product"], dims["dim_seller"])
-        overwrite_table(fact, db, "fact_sales")
-    finally:
-        raw.unpersist()
+    # Five loads read the raw rows: stored once by column, each reads only its own.
+    raw = staged_columns(raw)
+    overwrite_table(build_dim_date(raw), db, "dim_date")
+    for spec in ENTITIES:
+        overwrite_table(build_entity_dim(raw, spec), db, spec.table)
+    dims = {spec.table: read_table(spark, db, spec.table) for spec in ENTITIES}
+    fact = build_fact_sales(raw, dims["dim_customer"], dims["dim_product"], dims["dim_seller"])
+    overwrite_table(fact, db, "fact_sales")
     return audit(spark, db)
 
 
@@ -195,41 +187,3 @@ def dimension_changes(before: Star, after: Star) -> DataFrame:
         )
     return reduce(DataFrame.unionAll, parts)
 
-
-
-# ---------------------------------------------------------------------------
-# Expected-result SQL (DuckDB).
-
-REFRESH_WITH_DELTA_SQL = STAR_WITH_DELTA_CTES + """
-SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
-UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
-UNION ALL SELECT 'dim_product', count(*) FROM dim_product
-UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
-UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
-
-UPSERT_DIM_CUSTOMER_SQL = STAR_WITH_DELTA_CTES + "SELECT * FROM dim_customer"
-UPSERT_DIM_PRODUCT_SQL = STAR_WITH_DELTA_CTES + "SELECT * FROM dim_product"
-UPSERT_DIM_SELLER_SQL = STAR_WITH_DELTA_CTES + "SELECT * FROM dim_seller"
-APPEND_FACT_DELTA_SQL = STAR_WITH_DELTA_CTES + "SELECT * FROM fact_sales"
-
-
-def _changes_sql(name: str, spec_sql: str, id_col: str, attrs: tuple[str, ...]) -> str:
-    before = spec_sql.replace("FROM raw ", "FROM raw_before ")
-    after = spec_sql.replace("FROM raw ", "FROM raw_after ")
-    same = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in attrs)
-    return (
-        f"SELECT '{name}' AS dimension, a.{id_col} AS member_id, "
-        f"CASE WHEN b.{id_col} IS NULL THEN 'new' WHEN NOT ({same}) THEN 'changed' END AS change "
-        f"FROM ({after}) a LEFT JOIN ({before}) b ON b.{id_col} = a.{id_col} "
-        f"WHERE b.{id_col} IS NULL OR NOT ({same})"
-    )
-
-
-DIMENSION_CHANGES_BETWEEN_LOADS_SQL = (
-    "WITH raw_before AS (SELECT * FROM order_extract), "
-    "raw_after AS (SELECT * FROM order_extract UNION ALL SELECT * FROM extract_delta)\n"
-    + "\nUNION ALL ".join(
-        _changes_sql(spec.name, sql, spec.id_col, spec.attributes)
-        for spec, sql in zip(ENTITIES, [DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, DIM_SELLER_SQL])
-    )
-)

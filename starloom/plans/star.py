@@ -191,20 +191,6 @@ DUCKDB_PURCHASE_DATE = (
 _D = DUCKDB_PURCHASE_DATE.format(ts="order_purchase_timestamp")
 
 
-def _entity_sql(spec: EntitySpec) -> str:
-    attrs = ", ".join(spec.attributes)
-    order = ", ".join(f"{a} ASC NULLS LAST" for a in spec.attributes)
-    return f"""
-  SELECT CAST(row_number() OVER (ORDER BY {spec.id_col}) AS INTEGER) AS {spec.key_col},
-         {spec.id_col}, {attrs}
-  FROM (
-    SELECT {spec.id_col}, {attrs},
-           row_number() OVER (PARTITION BY {spec.id_col}
-             ORDER BY order_purchase_timestamp DESC NULLS LAST, {order}) AS rn
-    FROM raw WHERE {spec.id_col} IS NOT NULL AND {spec.id_col} <> ''
-  ) WHERE rn = 1"""
-
-
 DIM_DATE_SQL = f"""
   SELECT DISTINCT
     CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
@@ -219,57 +205,10 @@ DIM_DATE_SQL = f"""
   FROM (SELECT {_D} AS d FROM raw
         WHERE order_purchase_timestamp IS NOT NULL AND order_purchase_timestamp <> '')"""
 
-DIM_CUSTOMER_SQL = _entity_sql(CUSTOMER)
-DIM_PRODUCT_SQL = _entity_sql(PRODUCT)
-DIM_SELLER_SQL = _entity_sql(SELLER)
-
-FACT_SALES_SQL = f"""
-  SELECT CAST(strftime({_D.replace('order_purchase_timestamp', 'r.order_purchase_timestamp')}, '%Y%m%d') AS INTEGER) AS date_key,
-         c.customer_key, p.product_key, s.seller_key, r.order_id,
-         r.price, r.freight_value, r.item_revenue, r.total_payment_value, r.review_score
-  FROM raw r
-  JOIN dim_customer c ON c.customer_id = r.customer_id
-  JOIN dim_product p ON p.product_id = r.product_id
-  JOIN dim_seller s ON s.seller_id = r.seller_id
-  WHERE r.order_id IS NOT NULL AND r.order_purchase_timestamp IS NOT NULL"""
-
-# The whole star as CTEs over ``{raw}``: prefix a SELECT over the star tables.
-STAR_CTES_TEMPLATE = (
-    "WITH raw AS ({raw}),\n"
-    f"dim_date AS ({DIM_DATE_SQL}),\n"
-    f"dim_customer AS ({DIM_CUSTOMER_SQL}),\n"
-    f"dim_product AS ({DIM_PRODUCT_SQL}),\n"
-    f"dim_seller AS ({DIM_SELLER_SQL}),\n"
-    f"fact_sales AS ({FACT_SALES_SQL})\n"
-)
-
-# The star over the extract.
-STAR_CTES = STAR_CTES_TEMPLATE.replace("{raw}", "SELECT * FROM order_extract")
-# The star over the extract plus the correction batch.
-STAR_WITH_DELTA_CTES = STAR_CTES_TEMPLATE.replace(
-    "{raw}", "SELECT * FROM order_extract UNION ALL SELECT * FROM extract_delta"
-)
+# Reports state their results over the raw rows and the star's tables as views.
+STAR_CTES = "WITH raw AS (SELECT * FROM order_extract)\n"
 
-BUILD_DIM_DATE_SQL = STAR_CTES + "SELECT * FROM dim_date"
-BUILD_DIM_CUSTOMER_SQL = STAR_CTES + "SELECT * FROM dim_customer"
-BUILD_DIM_PRODUCT_SQL = STAR_CTES + "SELECT * FROM dim_product"
-BUILD_DIM_SELLER_SQL = STAR_CTES + "SELECT * FROM dim_seller"
-BUILD_FACT_SALES_SQL = STAR_CTES + "SELECT * FROM fact_sales"
-
-STAR_ROW_COUNTS_SQL = STAR_CTES + """
-SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
-UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
-UNION ALL SELECT 'dim_product', count(*) FROM dim_product
-UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
-UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
-
-STAR_NON_EMPTY_SQL = STAR_CTES + """
-SELECT 'raw_sales' AS table_name, count(*) > 0 AS has_rows FROM raw
-UNION ALL SELECT 'dim_date', count(*) > 0 FROM dim_date
-UNION ALL SELECT 'dim_customer', count(*) > 0 FROM dim_customer
-UNION ALL SELECT 'dim_product', count(*) > 0 FROM dim_product
-UNION ALL SELECT 'dim_seller', count(*) > 0 FROM dim_seller
-UNION ALL SELECT 'fact_sales', count(*) > 0 FROM fact_sales"""
+BUILD_DIM_DATE_SQL = STAR_CTES + DIM_DATE_SQL
 
 RAW_ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM order_extract"
 

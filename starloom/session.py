@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import uuid
 
 from pyspark import cloudpickle
 
@@ -41,6 +42,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged_columns(df: DataFrame) -> DataFrame:
+    """Store ``df`` as Parquet in the reliable checkpoint folder, and read it from there."""
+    path = join_path(ensure_checkpoint_dir(df.sparkSession), f"staged-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Default root for tables that jobs store: the session's warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir")

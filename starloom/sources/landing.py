@@ -42,7 +42,7 @@ HEADER = ",".join(RAW_NAMES)
 def _unlandable(df: DataFrame) -> Column:
     """True for rows the text format cannot carry exactly."""
     bad_text = [
-        F.col(c).rlike("[,\r\n\x00]") | (F.col(c) == NULL_MARKER) for c in RAW_TEXT_COLUMNS
+        F.col(c).rlike("[,\r\n]") | (F.col(c) == NULL_MARKER) for c in RAW_TEXT_COLUMNS
     ]
     bad_number = [F.isnan(c) | (F.abs(F.col(c)) == float("inf")) for c in RAW_DOUBLE_COLUMNS]
     out = F.lit(False)
@@ -55,7 +55,7 @@ def land_raw(df: DataFrame, path: str) -> DataFrame:
     """Write the raw rows to ``path`` as landed text, replacing its content.
 
     Every written file starts with the header line.  Rows whose text holds a
-    comma, carriage return, line feed or NUL, or equals the NULL marker, and
+    comma, carriage return or line feed, or equals the NULL marker, and
     rows with a NaN or infinite number cannot be read back unchanged: they
     are not written and are returned (lazily) as the rejected side output.
     """
@@ -66,8 +66,8 @@ def land_raw(df: DataFrame, path: str) -> DataFrame:
         good.write.mode("overwrite")
         .option("header", True)
         .option("sep", ",")
-        .option("quote", "")
-        .option("escape", "")
+        .option("quote", "\r")  # never in a written row, so nothing is quoted
+        .option("escape", "\r")
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

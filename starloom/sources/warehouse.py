@@ -44,8 +44,20 @@ def read_table(spark: SparkSession, db: str, table: str) -> DataFrame:
     return spark.table(f"`{db}`.`{table}`")
 
 
+def _plain(path: str) -> str:
+    """A path without its local scheme and repeated slashes, for comparison."""
+    return "/" + "/".join(p for p in path.removeprefix("file:").split("/") if p)
+
+
 def create_table(spark: SparkSession, db: str, root: str, table: str, schema: T.StructType) -> None:
-    """Define ``db.table`` over its folder if the catalog lacks it."""
+    """Define ``db.table`` over its folder under ``root``.
+
+    A definition over another folder is replaced; the rows there stay.
+    """
+    if spark.catalog.tableExists(f"`{db}`.`{table}`"):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{table}`").where("col_name = 'Location'").first()
+        if _plain(described["data_type"]) != _plain(table_path(root, db, table)):
+            spark.sql(f"DROP TABLE `{db}`.`{table}`")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({_ddl(schema)}) USING ORC "
         f"OPTIONS (compression 'snappy') LOCATION '{table_path(root, db, table)}'"

@@ -11,6 +11,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.plans.star import build_star
+from starloom.sources.extract import read_order_extract
+
 TABLES = ["order_extract", "extract_delta", "extract_lines"]
 
 
@@ -48,9 +51,20 @@ def sf0001() -> str:
     return sf_dir("sf0.001")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the folder's tables registered as views."""
+@pytest.fixture(scope="session")
+def star_folder(spark, sf001, tmp_path_factory) -> str:
+    """The star's tables as Parquet; hand-made rows test them in test_star.py."""
+    folder = str(tmp_path_factory.mktemp("star"))
+    for name, table in build_star(read_order_extract(spark, sf001)).tables():
+        table.write.parquet(f"{folder}/{name}")
+    return folder
+
+
+def duck(folder: str, star: str | None = None) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the folder's tables, and the star's, registered as views."""
     con = duckdb.connect()
+    for name in os.listdir(star) if star else []:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{star}/{name}/*.parquet'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):

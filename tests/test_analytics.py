@@ -84,9 +84,9 @@ FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key JOIN dim_customer c
 GROUP BY 1, 2"""
 
 
-def test_approx_distinct_within_bounds(spark, sf001):
+def test_approx_distinct_within_bounds(spark, sf001, star_folder):
     got = {(r["year"], r["month"]): r["approx_persons"] for r in jobs.approx_distinct_customers_by_month(spark, sf001).collect()}
-    exact = {(int(y), int(m)): int(n) for y, m, n in duck(sf001).sql(STAR_SQL_FACT_PERSONS).fetchall()}
+    exact = {(int(y), int(m)): int(n) for y, m, n in duck(sf001, star_folder).sql(STAR_SQL_FACT_PERSONS).fetchall()}
     assert set(got) == set(exact)
     for k, n in exact.items():
         if n < 100:
@@ -95,9 +95,9 @@ def test_approx_distinct_within_bounds(spark, sf001):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_price_quantiles_rank_bounds(spark, sf001):
+def test_price_quantiles_rank_bounds(spark, sf001, star_folder):
     got = {r["product_category_name_eng"]: r for r in jobs.approx_price_quantiles_by_category(spark, sf001).collect()}
-    prices = duck(sf001).sql(sp.STAR_CTES + """
+    prices = duck(sf001, star_folder).sql(sp.STAR_CTES + """
         SELECT p.product_category_name_eng, list(f.price ORDER BY f.price) FILTER (WHERE f.price IS NOT NULL)
         FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key GROUP BY 1""").fetchall()
     assert len(prices) == len(got)
@@ -115,9 +115,9 @@ def test_price_quantiles_rank_bounds(spark, sf001):
             assert ranks and min(abs(x - target) for x in ranks) <= tol
 
 
-def test_top_sellers_heavy_hitters(spark, sf001):
+def test_top_sellers_heavy_hitters(spark, sf001, star_folder):
     got = {r["seller_id"]: r["approx_items"] for r in jobs.approx_top_sellers(spark, sf001).collect()}
-    counts = duck(sf001).sql(sp.STAR_CTES + """
+    counts = duck(sf001, star_folder).sql(sp.STAR_CTES + """
         SELECT s.seller_id, count(*) FROM fact_sales f JOIN dim_seller s ON s.seller_key = f.seller_key GROUP BY 1""").fetchall()
     n = sum(c for _, c in counts)
     for sid, c in counts:
@@ -127,9 +127,9 @@ def test_top_sellers_heavy_hitters(spark, sf001):
             assert sid not in got
 
 
-def test_sampled_revenue_bounds(spark, sf001):
+def test_sampled_revenue_bounds(spark, sf001, star_folder):
     r = jobs.sampled_revenue_estimate(spark, sf001).first()
-    n = duck(sf001).sql(sp.STAR_CTES + "SELECT count(*) FROM fact_sales").fetchall()[0][0]
+    n = duck(sf001, star_folder).sql(sp.STAR_CTES + "SELECT count(*) FROM fact_sales").fetchall()[0][0]
     assert abs(r["sampled_rows"] - 0.01 * n) <= 5 * math.sqrt(0.01 * n)
 
 
@@ -147,7 +147,7 @@ def test_low_review_model_holdout_auc(spark, sf001, tmp_path):
     assert pdf["p_low"].between(0, 1).all()
     assert set(pdf["label"].unique()) <= {0, 1}
     assert (tmp_path / "model").exists()
-    assert _auc(pdf["label"].to_numpy(), pdf["p_low"].to_numpy()) >= 0.55
+    assert _auc(pdf["label"].to_numpy(), pdf["p_low"].to_numpy()) >= 0.58
 
 
 @pytest.mark.parametrize("name", ["seller_geo_clusters", "rfm_segments"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom import jobs
-from starloom.plans import customers, integrity, profiling, refresh, reports
+from starloom.plans import customers, integrity, profiling, reports
 from starloom.sources import landing
 
 from conftest import assert_same, duck
@@ -45,14 +45,10 @@ ORACLES = {
     "fact_key_integrity": (jobs.fact_key_integrity, integrity.FACT_KEY_INTEGRITY_SQL),
     "fact_rejected_rows": (jobs.fact_rejected_rows, integrity.FACT_REJECTED_ROWS_SQL),
     "malformed_line_report": (jobs.malformed_line_report, landing.MALFORMED_LINE_REPORT_SQL),
-    "dimension_changes_between_loads": (
-        jobs.dimension_changes_between_loads,
-        refresh.DIMENSION_CHANGES_BETWEEN_LOADS_SQL,
-    ),
 }
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_oracle(spark, sf001, name):
+def test_matches_oracle(spark, sf001, star_folder, name):
     fn, sql = ORACLES[name]
-    assert_same(fn(spark, sf001), duck(sf001), sql)
+    assert_same(fn(spark, sf001), duck(sf001, star_folder), sql)

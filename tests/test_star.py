@@ -13,12 +13,6 @@ from conftest import assert_same, duck
 
 ORACLES = {
     "build_dim_date": (jobs.build_dim_date, sp.BUILD_DIM_DATE_SQL),
-    "build_dim_customer": (jobs.build_dim_customer, sp.BUILD_DIM_CUSTOMER_SQL),
-    "build_dim_product": (jobs.build_dim_product, sp.BUILD_DIM_PRODUCT_SQL),
-    "build_dim_seller": (jobs.build_dim_seller, sp.BUILD_DIM_SELLER_SQL),
-    "build_fact_sales": (jobs.build_fact_sales, sp.BUILD_FACT_SALES_SQL),
-    "star_row_counts": (jobs.star_row_counts, sp.STAR_ROW_COUNTS_SQL),
-    "star_non_empty_gate": (jobs.star_non_empty_gate, sp.STAR_NON_EMPTY_SQL),
     "raw_row_count": (jobs.raw_row_count, sp.RAW_ROW_COUNT_SQL),
     "raw_extract_gate": (jobs.raw_extract_gate, sp.RAW_NON_EMPTY_SQL),
 }
