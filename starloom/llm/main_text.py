@@ -90,7 +90,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = tokens_of(html.decode("utf-8", "replace"))
             if any(t[4] for t in tokens):
                 for kind, n, _, _, main, aside in tokens:
-                    (inside if main and not aside else outside)[kind] += max(n, 1)
+                    if not (main and aside):
+                        (inside if main else outside)[kind] += max(n, 1)
     kinds = sorted(inside.keys() | outside.keys())
     yield pa.RecordBatch.from_arrays(
         [pa.array(kinds, pa.string()), pa.array([inside[k] for k in kinds], pa.int64()), pa.array([outside[k] for k in kinds], pa.int64())],
@@ -129,7 +130,10 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """Blocks of the best run, without what stands aside in it."""
     tokens = tokens_of(html)
     scores = []
-    for kind, n, _, _, _, aside in tokens:
+    for kind, n, _, _, main, aside in tokens:
+        if main and aside:  # left out below, so it doesn't part what surrounds it
+            scores.append(0.0)
+            continue
         # Unseen kinds: words speak for content and tags against it.
         weight = weights.get(kind, 1.0 if n else -1.0)
         scores.append(-abs(weight) * max(n, 1) if aside else weight * max(n, 1))
