@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Ids sent to all tasks at once (about 20 MB); more of them are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Text bytes handled at once by the numpy code; one longer text is handled alone.
 SLICE_BYTES = 2 << 20
 
@@ -92,6 +94,14 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def sized(ids: DataFrame) -> DataFrame:
+    """Ids to join texts with: sent to every task if they are few, so that the texts stay where they are.
+
+    ``ids`` is evaluated twice, so it should be cheap to read.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the n + 1 bounds between them."""
     kind = "<i8" if pa.types.is_large_binary(column.type) else "<i4"

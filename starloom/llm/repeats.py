@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import SLICE_BYTES, flat_bytes, identified_texts, mixed, powers, slices
+from starloom.llm.batches import SLICE_BYTES, flat_bytes, identified_texts, mixed, powers, sized, slices
 from starloom.session import reliable_checkpoint
 
 LENGTH = 100
@@ -77,7 +77,7 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         core, whole, first, count = runs_of(data, bounds)
         text = np.searchsorted(bounds, first, side="right") - 1
         ids = batch.column("doc_id").to_numpy()[text]
-        columns = (core.view(np.int64), whole.view(np.int64), ids, first - bounds[text], count.astype(np.int32))
+        columns = (core.view(np.int64), whole.view(np.int64), ids, (first - bounds[text]).astype(np.int32), count.astype(np.int32))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["core", "whole", "doc_id", "first", "n"])
 
 
@@ -87,7 +87,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = Hashes(np.frombuffer(text.as_buffer(), np.uint8))
             at = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in runs])
             names = hashes.of(at, at + LENGTH).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.full(len(at), doc_id)), pa.array(at)], ["name", "doc_id", "first"])
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32))], ["name", "doc_id", "first"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id``, or before in the same.
     """
     texts = identified_texts(docs)
-    runs = texts.mapInArrow(_anchored, "core long, whole long, doc_id long, first long, n int")
+    runs = texts.mapInArrow(_anchored, "core long, whole long, doc_id long, first int, n int")
     group = Window.partitionBy("core")
     ordered = group.orderBy("whole", "doc_id", "first")
     runs = (
@@ -108,7 +108,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     runs = reliable_checkpoint(runs)
     open_runs = runs.where(~F.col("again")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
-    strings = texts.join(open_runs, "doc_id").mapInArrow(_strings, "name long, doc_id long, first long")
+    some = texts.join(sized(runs.where(~F.col("again")).select("doc_id").distinct()), "doc_id", "left_semi")
+    strings = some.join(open_runs, "doc_id").mapInArrow(_strings, "name long, doc_id long, first int")
     earlier = F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "first"))
     strings = strings.withColumn("place", earlier).where(F.col("place") > 1)
     return runs.where("again").select("doc_id", "first", "n").unionByName(strings.select("doc_id", "first", F.lit(1).alias("n")))
@@ -141,6 +142,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     of their own before.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
-    return identified_texts(docs).join(spans, "doc_id", "left").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    spans, texts = reliable_checkpoint(spans), identified_texts(docs)
+    ids = sized(spans.select("doc_id"))
+    # Only texts with repeats have to meet their spans.
+    cut = texts.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
+    whole = texts.join(ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return cut.unionByName(whole).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
