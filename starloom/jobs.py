@@ -144,6 +144,7 @@ order_level_totals = _report(reports.order_level_totals)
 seller_review_scores = _report(reports.seller_review_scores)
 sales_reporting_view = _report(reports.sales_reporting_view)
 state_pair_flows = _report(reports.state_pair_flows)
+sales_cube = _report(reports.sales_cube)
 customer_seller_distance = _report(reports.customer_seller_distance)
 running_revenue_by_day = _report(reports.running_revenue_by_day)
 seller_active_months = _report(reports.seller_active_months)
@@ -263,6 +264,18 @@ def append_fact_delta(spark: SparkSession, source_dir: str, root: str | None = N
     return _upserted(spark, source_dir, root, db).fact_sales
 
 
+def resent_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items of the extract that the correction batch sends again."""
+    return refresh.resent_items(_raw(spark, source_dir), read_extract_delta(spark, source_dir))
+
+
+def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extract into a star of this run's own, then empty it again."""
+    root, db = warehouse_root(spark), _own("sales_star_reset")
+    refresh.load_star(spark, _raw(spark, source_dir), db, root)
+    return refresh.reset_star(spark, db, root)
+
+
 def dimension_changes_between_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entity members that are new or changed once the correction batch applies."""
     before = star_plans.build_star(_raw(spark, source_dir))

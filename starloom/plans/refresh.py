@@ -31,11 +31,12 @@ from starloom.plans.star import (
     build_dim_date,
     build_entity_dim,
     build_fact_sales,
+    fact_eligible,
 )
 from starloom.schemas import ENTITIES, RAW_TABLE, STAR_TABLES, EntitySpec
 from starloom.session import reliable_checkpoint, staged_columns
 from starloom.sources.landing import register_raw
-from starloom.sources.warehouse import ensure_warehouse, overwrite_table, read_table
+from starloom.sources.warehouse import ensure_warehouse, overwrite_table, read_table, reset_warehouse
 
 
 def stored_star(spark: SparkSession, db: str) -> Star:
@@ -87,6 +88,19 @@ def resume_refresh(spark: SparkSession, landing: str, db: str, root: str) -> Dat
     return refresh_warehouse(spark, landing, db, root)
 
 
+def reset_star(spark: SparkSession, db: str, root: str) -> DataFrame:
+    """Empty the stored star; return each table's rows before and after.
+
+    Missing tables are created, and the raw table stays as it is.
+    """
+    ensure_warehouse(spark, db, root)
+    before = {r["table_name"]: r["row_count"] for r in row_counts(stored_star(spark, db).tables()).collect()}
+    reset_warehouse(spark, db, root)
+    after = row_counts(stored_star(spark, db).tables()).collect()
+    counts = [(r["table_name"], before[r["table_name"]], r["row_count"]) for r in after]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # --- correction batches ------------------------------------------------------
 
 
@@ -170,6 +184,28 @@ def upsert_star(spark: SparkSession, old_raw: DataFrame, batch: DataFrame, db: s
     return audit(spark, db)
 
 
+def resent_items(raw: DataFrame, batch: DataFrame) -> DataFrame:
+    """Order items that ``batch`` sends again, with the rows and revenue on both sides.
+
+    An appended fact counts such items twice.  Only rows that enter the fact
+    count; rows with an empty order id name no order and are left out.  Both
+    sides are summed in one aggregation, so no item's rows are paired up.
+    """
+    item = ["order_id", "product_id", "seller_id"]
+    sides = [
+        fact_eligible(rows).where(F.col("order_id") != "").select(*item, "item_revenue", F.lit(sent).alias("_resent"))
+        for rows, sent in ((raw, False), (batch, True))
+    ]
+    sent = F.col("_resent")
+    sums = reduce(DataFrame.unionAll, sides).groupBy(*item).agg(
+        F.count_if(~sent).alias("earlier_rows"),
+        F.count_if(sent).alias("batch_rows"),
+        F.sum(F.when(~sent, F.col("item_revenue"))).alias("earlier_revenue"),
+        F.sum(F.when(sent, F.col("item_revenue"))).alias("batch_revenue"),
+    )
+    return sums.where((F.col("earlier_rows") > 0) & (F.col("batch_rows") > 0))
+
+
 def dimension_changes(before: Star, after: Star) -> DataFrame:
     """Members new in ``after`` or whose attributes changed (keys ignored)."""
     parts = []

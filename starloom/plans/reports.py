@@ -231,6 +231,34 @@ def sales_reporting_view(star: Star) -> DataFrame:
     )
 
 
+def sales_cube(star: Star) -> DataFrame:
+    """Items, distinct orders and revenue by month, category and state, with every subtotal.
+
+    The ``all_`` columns are true where a row sums over that attribute, which
+    tells such a NULL from a missing value.
+    """
+    date = F.col("date_key").cast("string")
+    month = F.concat_ws("-", F.substring(date, 1, 4), F.substring(date, 5, 2))
+    # Rows of an order's product collapse on the map side before any join.
+    lines = (
+        star.fact_sales.groupBy(F.when(date.isNotNull(), month).alias("month"), "product_key", "customer_key", "order_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("item_revenue").alias("revenue"))
+        .join(star.dim_product.select("product_key", F.col("product_category_name_eng").alias("category")), "product_key")
+        .join(star.dim_customer.select("customer_key", F.col("customer_state").alias("state")), "customer_key")
+    )
+    cube = lines.cube("month", "category", "state").agg(
+        (F.grouping("month") == 1).alias("all_months"),
+        (F.grouping("category") == 1).alias("all_categories"),
+        (F.grouping("state") == 1).alias("all_states"),
+        F.sum("n").alias("items"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return cube.select(
+        "all_months", "all_categories", "all_states", "month", "category", "state", "items", "orders", "revenue"
+    )
+
+
 def state_pair_flows(star: Star) -> DataFrame:
     """Items, revenue and mean freight per (customer state, seller state)."""
     pairs = star.fact_sales.groupBy("customer_key", "seller_key").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.functions.dates import purchase_date
-from starloom.plans import analytics
+from starloom.plans import analytics, refresh, reports
 from starloom.plans.star import build_star
 from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
 from starloom.sources import landing, warehouse
@@ -66,3 +66,32 @@ def test_a_new_root_is_used(spark, tmp_path):
         warehouse.overwrite_table(one, "moved_star", "dim_seller")
         location = spark.sql("DESCRIBE TABLE EXTENDED moved_star.dim_seller").where(F.col("col_name") == "Location")
         assert f"/{root}/" in location.first()["data_type"]
+
+
+def test_a_cube_tells_subtotals_from_missing_values(spark):
+    raw = _raw(spark, [
+        {"product_category_name_eng": "toys", "customer_state": "SP"},
+        {"product_category_name_eng": "toys", "customer_state": "SP"},
+        {"order_id": "o2", "customer_id": "c2", "product_id": "p2", "order_purchase_timestamp": "pending", "item_revenue": None},
+    ])
+    got = [tuple(r) for r in reports.sales_cube(build_star(raw)).collect()]
+    assert len(got) == len(set(got)) == 15
+    assert (True, True, True, None, None, None, 3, 2, 6.0) in got
+    assert (False, False, False, "2018-01", "toys", "SP", 2, 1, 6.0) in got
+    assert (False, False, False, None, None, None, 1, 1, None) in got
+    assert (True, False, True, None, None, None, 1, 1, None) in got
+
+
+def test_items_sent_again(spark):
+    earlier = _raw(spark, [{}, {}, {"order_id": "only"}, {"order_id": ""}, {"order_id": "x", "customer_id": ""}])
+    batch = _raw(spark, [{"item_revenue": None}, {"order_id": ""}, {"order_id": "x"}, {"order_id": "new"}])
+    assert [tuple(r) for r in refresh.resent_items(earlier, batch).collect()] == [("o", "p", "s", 2, 1, 6.0, None)]
+
+
+def test_reset_empties_the_star_for_good(spark, tmp_path):
+    root = str(tmp_path)
+    refresh.load_star(spark, _raw(spark, [{}, {}]), "emptied_star", root)
+    spark.sql("DROP TABLE emptied_star.dim_seller")  # its files stay
+    first = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in refresh.reset_star(spark, "emptied_star", root).collect()}
+    assert first == {"fact_sales": (2, 0)} | dict.fromkeys(("dim_date", "dim_customer", "dim_product", "dim_seller"), (1, 0))
+    assert {r["rows_before"] for r in refresh.reset_star(spark, "emptied_star", root).collect()} == {0}
