@@ -22,15 +22,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096 tokens."""
-    return pack_documents(table(spark, folder, "documents"))
+    """Where each piece of each document lies in training sequences of 4096 tokens, and a checksum of its ids."""
+    return pack_documents(table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pieces with their place and a checksum of their ids, for later comparison."""
-    pieces = packing.cut_pieces(docs, default_tokenizer())
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces)
+    """Pieces of all documents with their token ids and their place in training sequences."""
+    return packing.pack(packing.cut_pieces(docs, default_tokenizer()))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import identified_texts, slices
+from starloom.llm.batches import identified_texts, sized, slices
 from starloom.llm.tokens import word_ids
-from starloom.session import reliable_checkpoint
+from starloom.session import staged_columns
 
 #: Lengths are planned in steps of this many tokens, rounded up.
 STEP = 8
@@ -168,7 +168,8 @@ def pack(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     numbered = pieces.mapInArrow(lambda b: _numbered(b, window), f"{schema}, _task long, _size long, _rank long")
-    numbered = reliable_checkpoint(numbered)  # the numbers must not change below
+    # The numbers must not change below, and counting them should not read the ids.
+    numbered = staged_columns(numbered)
     by_task = numbered.groupBy("_size", "_task").agg(F.count(F.lit(1)).alias("_count"))
     histogram = np.zeros(-(-window // STEP) + 1, np.int64)
     for size, count in by_task.groupBy("_size").agg(F.sum("_count")).collect():  # a row per size at most
@@ -184,7 +185,7 @@ def pack(pieces: DataFrame, window: int = 4096) -> DataFrame:
     earlier = Window.partitionBy("_size").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("_size", "_task", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"))
     ranked = (
-        numbered.join(before, ["_size", "_task"])
+        numbered.join(sized(before), ["_size", "_task"])
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
         .select(*pieces.columns, "_size", "_rank")
     )
