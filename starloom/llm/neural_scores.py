@@ -4,7 +4,9 @@ The network predicts the class of the next token from the classes of the three
 tokens before it: the commonest words are classes of their own and all others
 are classed by their last two bytes.  A word's probability within its class
 comes from counts over the whole corpus.  Noise-contrastive estimation trains
-the network without normalising; scoring normalises it exactly, with one matrix
+the network without normalising, on the windows of all training texts: in each
+round, tasks follow the gradients of their windows from the same weights, and
+the driver averages where they arrive.  Scoring normalises it exactly, with one matrix
 product for a block of tokens.
 """
 
@@ -18,16 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import hashed_words, identified_texts, mixed, slices
-from starloom.session import reliable_checkpoint
+from starloom.session import reliable_checkpoint, staged_columns
 
 CLASSES = 128
 OWN_CLASSES = 64  # class 0 ends a text, the next ones are common words
 START = CLASSES
 CONTEXT = 3
 SIZE = 24
-#: About so many texts, chosen by a hash of their ids, train the network.
-TRAINING_TEXTS = 4_000
-STEPS, BATCH, NOISE, RATE = 1_500, 2_048, 10, 0.1
+#: Each round trains on its own part of every text's windows.
+ROUNDS = 10
+#: Windows of all rounds in one task at least, if there are so many; fewer would take it nowhere between two averages.
+TASK_WINDOWS = 2_000_000
+#: A task with few windows goes through them again, up to so many steps in a round.
+LEAST_STEPS = 90
+BATCH, NOISE, RATE = 2_048, 10, 0.1
+#: Results of tasks that are added up before they reach the driver.
+ADDED = 64
 #: Words with at least this share of all tokens travel to every task: so many at most.
 COMMON_WORDS = 1_000_000
 #: Tokens normalised together.
@@ -123,8 +131,9 @@ def _windows(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
     for batch in slices(batches):
         tokens, kinds, bounds = tokens_of(batch.column("text"))
         classes = vocabulary.look_up(tokens, kinds)[1]
-        rows = np.vstack([classes, contexts_of(classes, bounds)]).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([rows.T.tobytes()], pa.binary())], ["windows"])
+        rows = np.vstack([classes, contexts_of(classes, bounds)]).astype(np.uint8).T
+        parts = [rows[k::ROUNDS].tobytes() for k in range(ROUNDS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(ROUNDS), pa.int32()), pa.array(parts, pa.binary())], ["round", "windows"])
 
 
 class Network:
@@ -135,34 +144,44 @@ class Network:
         self.context = random.normal(0, 0.1, (CONTEXT, CLASSES + 1, SIZE)).astype(np.float32)
         self.target = random.normal(0, 0.1, (CLASSES, SIZE)).astype(np.float32)
         self.bias = np.log(shares).astype(np.float32)
+        self.squares = [np.full(p.shape, 1e-3, np.float32) for p in (self.context, self.target, self.bias)]
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return sum(self.context[k][before[k]] for k in range(CONTEXT))
 
-    def train(self, windows: np.ndarray, shares: np.ndarray) -> None:
-        """Noise-contrastive estimation with Adagrad; ``windows`` has a class and its context per row."""
-        random = np.random.default_rng(11)
-        offset = np.log(NOISE * shares).astype(np.float32)
+    def train(self, windows: np.ndarray, shares: np.ndarray, seed: int) -> None:
+        """Noise-contrastive estimation with Adagrad; ``windows`` has a class and its context per row.
+
+        The noise counts with its expected value, so none has to be drawn.
+        """
+        random = np.random.default_rng(seed)
+        offset, noise = np.log(NOISE * shares).astype(np.float32), (NOISE * shares).astype(np.float32)
+        one_hot = np.eye(CLASSES + 1, dtype=np.float32)
         parameters = [self.context, self.target, self.bias]
-        squares = [np.full(p.shape, 1e-3, np.float32) for p in parameters]
-        rows = np.repeat(np.arange(BATCH), NOISE)
-        for _ in range(STEPS):
-            some = windows[random.integers(0, len(windows), BATCH)].T.astype(np.int64)
-            predicted = self.predicted(some[1:])
-            # How surely each class is data and not noise, and how often it came as each.
-            data = 1 / (1 + np.exp(offset - predicted @ self.target.T - self.bias))
-            drawn = random.choice(CLASSES, BATCH * NOISE, p=shares)
-            noise = np.bincount(rows * CLASSES + drawn, minlength=BATCH * CLASSES).reshape(BATCH, CLASSES)
-            slope = (noise * data).astype(np.float32)
-            at = (np.arange(BATCH), some[0])
-            slope[at] -= 1 - data[at]
-            slope /= BATCH
-            back, context = slope @ self.target, np.zeros_like(self.context)
-            for k in range(CONTEXT):
-                np.add.at(context[k], some[1 + k], back)
-            for p, s, g in zip(parameters, squares, (context, slope.T @ predicted, slope.sum(axis=0)), strict=True):
-                s += g * g
-                p -= RATE * g / np.sqrt(s)
+        for _ in range(max(1, LEAST_STEPS * BATCH // len(windows)) if len(windows) > BATCH else LEAST_STEPS):
+            order = random.permutation(len(windows))
+            for a in range(0, len(windows), BATCH):
+                some = windows[order[a : a + BATCH]].T.astype(np.int64)
+                predicted = self.predicted(some[1:])
+                # How surely each class is data and not noise.
+                data = 1 / (1 + np.exp(offset - predicted @ self.target.T - self.bias))
+                slope = noise * data
+                at = (np.arange(len(predicted)), some[0])
+                slope[at] -= 1 - data[at]
+                slope /= len(predicted)
+                back = slope @ self.target
+                context = np.stack([one_hot[some[1 + k]].T @ back for k in range(CONTEXT)])
+                for p, s, g in zip(parameters, self.squares, (context, slope.T @ predicted, slope.sum(axis=0)), strict=True):
+                    s += g * g
+                    p -= RATE * g / np.sqrt(s)
+
+    def state(self) -> np.ndarray:
+        """All weights and sums of squared gradients in a row."""
+        return np.concatenate([p.ravel() for p in (self.context, self.target, self.bias, *self.squares)]).astype(np.float64)
+
+    def set_state(self, state: np.ndarray) -> None:
+        for p in (self.context, self.target, self.bias, *self.squares):
+            p[...], state = state[: p.size].reshape(p.shape), state[p.size :]
 
     def log10_probabilities(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised log-probability of each class in its context."""
@@ -177,6 +196,40 @@ class Network:
         return found / np.log(10)
 
 
+def _trained(batches: Iterator[pa.RecordBatch], network: Network, shares: np.ndarray, seed: int) -> Iterator[pa.RecordBatch]:
+    """Where the windows of this task take the network, times their number."""
+    windows = b"".join(w for batch in batches for w in batch.column("windows").to_pylist())
+    if windows:
+        rows = np.frombuffer(windows, np.uint8).reshape(-1, CONTEXT + 1)
+        network.train(rows, shares, seed)
+        yield pa.RecordBatch.from_arrays([pa.array([len(rows)]), pa.array([(network.state() * len(rows)).tobytes()])], ["n", "state"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n, total = 0, np.zeros(1)
+    for batch in batches:
+        for more, state in zip(batch.column("n").to_pylist(), batch.column("state").to_pylist(), strict=True):
+            n, total = n + more, total + np.frombuffer(state)
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])], ["n", "state"])
+
+
+def train_on_all(network: Network, training: DataFrame, vocabulary: Vocabulary) -> int:
+    """Train on every window of the training texts; returns how many there were."""
+    rows = identified_texts(training).mapInArrow(lambda b: _windows(b, vocabulary), "round int, windows binary")
+    rows, shares, seen = staged_columns(rows), vocabulary.shares, 0
+    tasks = max(1, int(vocabulary.total) // TASK_WINDOWS)
+    for k in range(ROUNDS):
+        part = rows.where(F.col("round") == k).select("windows").coalesce(tasks)
+        ends = part.mapInArrow(lambda b, k=k: _trained(b, network, shares, k), "n long, state binary")
+        sums = ends.repartition(-(-tasks // ADDED)).mapInArrow(_added, "n long, state binary").collect()
+        if sums:
+            n = sum(r["n"] for r in sums)
+            network.set_state(sum(np.frombuffer(r["state"]) for r in sums) / n)
+            seen += n
+    return seen
+
+
 def _scored(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: Network) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "token", "n_tokens", "n_common", "common_log", "model_log"]
     for batch in slices(batches):
@@ -210,11 +263,8 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = reliable_checkpoint(token_counts(training))
     vocabulary = Vocabulary(counts)
     network = Network(vocabulary.shares)
-    some = training.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < 1_000_000 * TRAINING_TEXTS / max(training.count(), 1))
-    rows = identified_texts(some).mapInArrow(lambda b: _windows(b, vocabulary), "windows binary").collect()  # a few MB
-    if rows:
-        windows = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(-1, CONTEXT + 1)
-        network.train(windows, vocabulary.shares)
+    if vocabulary.total:
+        train_on_all(network, training, vocabulary)
     scored = identified_texts(docs).mapInArrow(
         lambda b: _scored(b, vocabulary, network),
         "doc_id long, token long, n_tokens long, n_common long, common_log double, model_log double",
