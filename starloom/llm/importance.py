@@ -1,8 +1,8 @@
 """Importance resampling: keep the texts that look most like a target set.
 
 Two generative models over hashed character n-grams, one of target texts and
-one of the raw corpus, give each text the log of its likelihood ratio.  Adding
-Gumbel noise and taking the k largest samples k texts without replacement, in
+one of the raw corpus, give each text the mean log of its n-grams' likelihood
+ratios, so that its length alone says nothing.  Adding Gumbel noise and taking the k largest samples k texts without replacement, in
 proportion to their importance.
 """
 
@@ -22,8 +22,12 @@ BUCKETS = 1 << 18
 #: Counts added to each n-gram, so that rare ones say little.
 PRIOR = 1.0
 #: An n-gram speaks against a text where the target has less than 1/e of its raw share.
-#: The others cancel out; without this, long texts would win by their length.
+#: The others count as 0, so that common words do not outweigh what speaks against a text.
 LEAST_LOG_RATIO = -1.0
+#: Every text is weighed as if it had so many n-grams.
+LENGTH = 3000
+#: Neutral n-grams added to each text, so that a few in a short one do not decide.
+NEUTRAL = 500
 
 _CLEAN = np.arange(256, dtype=np.uint8)
 _CLEAN[9:14] = 32
@@ -70,7 +74,8 @@ def _weighed(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[
     for batch in slices(batches):
         found, bounds = _buckets(batch.column("text"))
         total = np.concatenate([[0.0], np.cumsum(ratios[found], dtype=np.float64)])
-        weight = np.round(total[bounds[1:]] - total[bounds[:-1]], 6)
+        ngrams = np.maximum(np.diff(bounds) - 3, 0) + NEUTRAL
+        weight = np.round(LENGTH * (total[bounds[1:]] - total[bounds[:-1]]) / ngrams, 6)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weight)], ["doc_id", "log_weight"])
 
 
