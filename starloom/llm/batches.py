@@ -113,13 +113,20 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most SLICE_BYTES of text, or one row."""
+def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs of values between ``bounds`` as little-endian bytes, a row each."""
+    width = values.dtype.itemsize
+    buffers = [None, pa.py_buffer((bounds * width).astype("<i8")), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``size`` bytes of text, or one row."""
     for batch in batches:
         _, bounds = flat_bytes(batch.column(column))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
+            last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
             last = max(last, first + 1)
             yield batch.slice(first, last - first)
             first = last

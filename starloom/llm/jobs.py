@@ -6,10 +6,10 @@ and, where needed, ``benchmark.parquet``, ``labels.parquet`` or ``pages.parquet`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, importance, language, line_frequency, main_text, neural_scores, packing, repeats, similarity, token_files
+from starloom.llm import best_fit, centroids, decontamination, fill_in_middle, importance, language, line_frequency, main_text, neural_scores, packing, repeats, similarity, token_files
 from starloom.llm.tokens import default_tokenizer
 from starloom.session import join_path, reliable_checkpoint
 
@@ -103,3 +103,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier text, and a checksum of what is left."""
     cut = repeats.without_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of the output and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    again = fill_in_middle.restored(F.col("output"), F.col("form"))
+    sums = [F.sha2(text, 256).alias(name) for name, text in (("output_sha256", F.col("output")), ("restored_sha256", again))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *sums)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with its distance and its cluster's checksum and inertia."""
+    vectors, clusters = centroids.cluster(table(spark, folder, "embeddings"))
+    clusters = clusters.select("cluster", "cluster_inertia", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    # A row per cluster meets in this window, and is sent to all tasks.
+    clusters = clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(1))))
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences of 2048 tokens as possible."""
+    window = best_fit.Capacities().tokens
+    pieces = packing.cut_pieces(table(spark, folder, "documents"), default_tokenizer(), end_id=0, window=window)
+    return best_fit.pack(pieces.drop("doc_tokens")).select(
+        "doc_id",
+        (F.col("start") / window).cast("int").alias("piece"),
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )

@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import identified_texts, sized, slices
-from starloom.llm.tokens import word_ids
+from starloom.llm.batches import binary_rows, identified_texts, sized, slices
+from starloom.llm.tokens import BATCH_BYTES, encoder, with_end
 from starloom.session import staged_columns
 
 #: Lengths are planned in steps of this many tokens, rounded up.
@@ -28,20 +28,16 @@ SOLVER_ROUNDS = 300
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-    for batch in slices(batches):
-        texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-        rows: list[tuple[int, int, int, int, bytes]] = []
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-            ids += end
-            total = len(ids) // 4
-            for start in range(0, total, window):
-                piece = ids[4 * start : 4 * (start + window)]
-                rows.append((doc_id, start, len(piece) // 4, total, piece))
-        names = ["doc_id", "start", "length", "doc_tokens", "ids"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays(columns, names)
+    for batch in slices(batches, size=BATCH_BYTES):
+        ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
+        totals = np.diff(bounds)
+        count = -(-totals // window)
+        text = np.repeat(np.arange(len(totals)), count)
+        start = (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * window
+        length = np.minimum(totals[text] - start, window)
+        columns = [batch.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(length), pa.array(totals[text])]
+        columns.append(binary_rows(ids.astype("<u4"), np.append(0, np.cumsum(length))))
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096) -> DataFrame:

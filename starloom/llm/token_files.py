@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import identified_texts, slices
-from starloom.llm.tokens import word_ids
+from starloom.llm.tokens import BATCH_BYTES, encoder, with_end
 from starloom.session import ensure_checkpoint_dir, join_path
 
 MAGIC = int.from_bytes(b"TOKENS8B", "little")
@@ -37,7 +37,7 @@ BLOCK = 256
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 #: Chunks to a file: about 16 MB, which a reader holds at once.
-CHUNKS_PER_FILE = 8
+CHUNKS_PER_FILE = 2
 
 
 def pack_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,13 +114,11 @@ def unpack_words(words: np.ndarray, first_word: np.ndarray, lengths: np.ndarray)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-    for batch in slices(batches):
-        texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-        ids = [x + end for x in encoder.encode(texts)]
-        lengths = np.array([len(x) // 4 for x in ids], np.int64)
-        words, blocks = pack_words(np.frombuffer(b"".join(ids), "<u4"), lengths)
-        head = np.array([MAGIC, len(ids), len(blocks), len(words)], "<u8")
+    for batch in slices(batches, size=BATCH_BYTES):
+        ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
+        lengths = np.diff(bounds)
+        words, blocks = pack_words(ids, lengths)
+        head = np.array([MAGIC, len(lengths), len(blocks), len(words)], "<u8")
         numbers = batch.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8")
         chunk = b"".join(x.astype("<u8").tobytes() for x in (head, numbers.view("<u8"), lengths, blocks, words))
         yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.binary())], ["chunk"])
