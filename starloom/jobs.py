@@ -21,7 +21,7 @@ from starloom.operators.quality import (
     sample_row,
 )
 from starloom.operators.keys import dense_keys_of
-from starloom.plans import analytics, customers, integrity, profiling, refresh, reports
+from starloom.plans import analytics, baskets, customers, demand, guarded, integrity, places, profiling, reach, refresh, reports
 from starloom.plans import star as star_plans
 from starloom.schemas import RAW_TABLE
 from starloom.session import join_path, warehouse_root
@@ -190,6 +190,29 @@ def customer_city_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_city_versions(raw, star_plans.build_dim_customer(raw))
 
 
+def build_dim_seller_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each seller's places over time, one row per period."""
+    return places.build_dim_seller_history(_raw(spark, source_dir))
+
+
+def sales_by_seller_place_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by the place that the seller had at the time of the sale."""
+    raw = _raw(spark, source_dir)
+    return places.sales_by_seller_place_at_sale(raw, star_plans.build_dim_seller(raw))
+
+
+def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that at least two orders hold together."""
+    return baskets.product_pairs_in_orders(_raw(spark, source_dir))
+
+
+def active_persons_by_period(spark: SparkSession, source_dir: str, summaries: str | None = None) -> DataFrame:
+    """Different persons in the 1, 7, 30, 90 and 365 days up to each day, from stored daily summaries alone."""
+    summaries = summaries or join_path(warehouse_root(spark), _own("daily_persons"))
+    reach.daily_persons(_star(spark, source_dir)).write.parquet(summaries)
+    return reach.persons_by_period(spark.read.parquet(summaries))
+
+
 def fact_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invariant checks of the star built from the extract."""
     raw = _raw(spark, source_dir)
@@ -276,6 +299,22 @@ def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.reset_star(spark, db, root)
 
 
+def refresh_audit_history(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """The refresh log after a load of the extract and one of the extract plus its correction batch."""
+    folder = folder or join_path(warehouse_root(spark), _own("audited_star"))
+    for raw in (_raw(spark, source_dir), read_extract_with_delta(spark, source_dir)):
+        guarded.refresh(spark, raw, folder, allow_empty=True)
+    return guarded.refresh_log(spark, folder).drop("load")
+
+
+def late_fact_rows_since_last_refresh(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Fact rows that the correction batch adds for days before the last day of the load before it."""
+    folder = folder or join_path(warehouse_root(spark), _own("late_rows_star"))
+    before = guarded.refresh(spark, _raw(spark, source_dir), folder, allow_empty=True)
+    after = guarded.refresh(spark, read_extract_with_delta(spark, source_dir), folder, allow_empty=True)
+    return guarded.late_additions(read_extract_delta(spark, source_dir), before, after)
+
+
 def dimension_changes_between_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entity members that are new or changed once the correction batch applies."""
     before = star_plans.build_star(_raw(spark, source_dir))
@@ -294,6 +333,7 @@ approx_distinct_customers_by_month = _report(analytics.approx_distinct_customers
 approx_price_quantiles_by_category = _report(analytics.approx_price_quantiles_by_category)
 approx_top_sellers = _report(analytics.approx_top_sellers)
 sampled_revenue_estimate = _report(analytics.sampled_revenue_estimate)
+category_demand_forecast = _report(demand.category_demand_forecast)
 customer_identity_groups = _profile(analytics.customer_identity_groups)
 
 

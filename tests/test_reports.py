@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starloom import jobs
-from starloom.plans import customers, integrity, profiling, reports
+from starloom.plans import baskets, customers, integrity, places, profiling, reports
 from starloom.sources import landing
 
 from conftest import assert_same, duck
@@ -44,6 +44,9 @@ ORACLES = {
     "dense_key_assignment": (jobs.dense_key_assignment, profiling.DENSE_KEY_ASSIGNMENT_SQL),
     "fact_key_integrity": (jobs.fact_key_integrity, integrity.FACT_KEY_INTEGRITY_SQL),
     "fact_rejected_rows": (jobs.fact_rejected_rows, integrity.FACT_REJECTED_ROWS_SQL),
+    "build_dim_seller_history": (jobs.build_dim_seller_history, places.SELLER_HISTORY_SQL),
+    "sales_by_seller_place_at_sale": (jobs.sales_by_seller_place_at_sale, places.SALES_BY_PLACE_SQL),
+    "product_pairs_in_orders": (jobs.product_pairs_in_orders, baskets.PRODUCT_PAIRS_SQL),
     "malformed_line_report": (jobs.malformed_line_report, landing.MALFORMED_LINE_REPORT_SQL),
 }
 
