@@ -2,8 +2,8 @@
 
 The fact joins every raw row to three dimensions on a natural id.  One
 seller, product or buyer can hold a large share of all rows; a plain shuffle
-join would send all of them to one task.  ``hot_ids`` finds such ids from a
-bounded sample, and ``lookup_key`` spreads their rows over ``salt_buckets``
+join would send all of them to one task.  ``hot_ids`` finds such ids in one
+pass with a frequent-items sketch, and ``lookup_key`` spreads their rows over ``salt_buckets``
 join partitions, copying only the few matching dimension rows once per
 bucket.  Cold ids join exactly as before, and Spark still chooses between a
 broadcast and a sort-merge join by the dimension's measured size.
@@ -11,52 +11,34 @@ broadcast and a sort-merge join by the dimension's measured size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows drawn to find hot ids, whatever the table size.
-HOT_SAMPLE_ROWS = 200_000
 # An id is hot when it holds at least this share of the rows.
 HOT_MIN_SHARE = 0.01
 # Join partitions a hot id's rows are spread over.
 SALT_BUCKETS = 64
 
 
-def hot_ids(
-    df: DataFrame,
-    cols: list[str],
-    min_share: float = HOT_MIN_SHARE,
-    sample_rows: int = HOT_SAMPLE_ROWS,
-    seed: int = 17,
-) -> dict[str, list[str]]:
-    """Ids holding about ``min_share`` of the rows or more, per column.
-
-    Returns at most ``2 / min_share`` ids per column (a sampled share of
-    ``min_share / 2`` is required), so the result is small whatever the data.
-    Which ids are called hot only steers the join layout, never its result.
+# Ids that a sketch tracks at most; its counts are off by a few rows in as many.
+TRACKED_IDS = 10_000
+
+
+def hot_ids(df: DataFrame, cols: list[str], min_share: float = HOT_MIN_SHARE) -> dict[str, list]:
+    """Values holding at least about ``min_share`` of the rows, per column.
+
+    One aggregation over ``df``, so give it rows that are cheap to read.  At most
+    ``1 / min_share`` values of a column can hold such a share, so the result is
+    small whatever the data.  Which ids are called hot only steers the join
+    layout, never its result.
     """
-    total = df.count()
-    if total == 0:
-        return {c: [] for c in cols}
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(*cols).sample(False, fraction, seed)
-    stacked = sample.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.col", "kv.value")
-    threshold = max(2.0, 0.5 * min_share * fraction * total)
-    rows = (
-        stacked.where(F.col("value").isNotNull())
-        .groupBy("col", "value")
-        .count()
-        .where(F.col("count") >= threshold)
-        .collect()
-    )
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        out[r["col"]].append(r["value"])
-    return out
+    most = math.ceil(1 / min_share)
+    top = [F.expr(f"approx_top_k(`{c}`, {most}, {TRACKED_IDS})").alias(c) for c in cols]
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), *top).first()
+    least = max(2.0, min_share * found["_rows"])
+    return {c: [t["item"] for t in found[c] or [] if t["item"] is not None and t["count"] >= least] for c in cols}
 
 
 def lookup_key(
@@ -95,10 +77,10 @@ def enrich(
     if not hot:
         return df.join(right, on, how)
     is_hot = F.col(on).isin(hot)
-    # Deterministic salt, so a recomputed task sends each row to the same bucket.
+    # A recomputed task sends each row to the same bucket; equal rows of different tasks may go apart.
     salted = df.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))).otherwise(
+        F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.lit(salt_buckets))).otherwise(
             F.lit(0).cast("long")
         ),
     )

@@ -24,15 +24,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.geo import haversine_km
 from starloom.functions.text import non_blank
-from starloom.operators.lookup import enrich, hot_ids
+from starloom.operators.lookup import enrich
 from starloom.plans.star import Star
 from starloom.session import reliable_checkpoint
 
 
-def _fact_hot(star: Star, keys: list[str]) -> dict[str, list[int]]:
-    return {k: [int(v) for v in vs] for k, vs in hot_ids(star.fact_sales, keys).items()}
-
-
 def _days(star: Star, *cols: str) -> DataFrame:
     # One row per purchase day: bounded by the calendar, safe to broadcast.
     return F.broadcast(star.dim_date.where(F.col("date_key").isNotNull()).select("date_key", *cols))
@@ -46,7 +42,7 @@ def approx_distinct_customers_by_month(star: Star, log_entries: int = 14) -> Dat
 
     A sketch holds at most 2 ** ``log_entries`` hashes and is exact below that.
     """
-    hot = _fact_hot(star, ["customer_key"])
+    hot = star.hot_keys()
     rows = star.fact_sales.where(F.col("date_key").isNotNull()).select("date_key", "customer_key")
     rows = rows.join(_days(star, "year", "month"), "date_key")
     rows = enrich(rows, star.dim_customer, "customer_key", ["customer_unique_id"], hot["customer_key"])
@@ -60,7 +56,7 @@ def approx_price_quantiles_by_category(star: Star, accuracy: int = 10_000) -> Da
     ``percentile_approx`` keeps a bounded quantile summary per group (rank
     error at most n / ``accuracy``) and merges map-side partial summaries.
     """
-    hot = _fact_hot(star, ["product_key"])
+    hot = star.hot_keys()
     rows = enrich(
         star.fact_sales.select("product_key", "price"),
         star.dim_product,
@@ -290,7 +286,7 @@ def order_features(star: Star) -> DataFrame:
     sellers and products, customer-seller distance, same-state flag, states,
     and the calendar month and weekday of the first purchase day.
     """
-    hot = _fact_hot(star, ["customer_key", "seller_key"])
+    hot = star.hot_keys()
     f = star.fact_sales.where(non_blank("order_id"))
     f = f.join(_days(star, "full_date", "month", "day_of_week"), "date_key", "left")
     f = enrich(f, star.dim_customer, "customer_key", ["customer_state", "cust_lat", "cust_lng"], hot["customer_key"])

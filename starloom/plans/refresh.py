@@ -129,7 +129,7 @@ def remap_fact(fact: DataFrame, old_dims: dict[str, DataFrame], new_dims: dict[s
     keys are salted, so a hot customer or seller does not load one task.
     """
     keys = [spec.key_col for spec in ENTITIES]
-    hot = {k: [int(v) for v in vs] for k, vs in hot_ids(fact, keys).items()}
+    hot = hot_ids(fact, keys)
     out = fact
     for spec in ENTITIES:
         remap = (

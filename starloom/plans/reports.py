@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import haversine_km
-from starloom.operators.lookup import enrich, hot_ids
+from starloom.operators.lookup import enrich
 from starloom.plans.star import STAR_CTES, Star
 
 
@@ -199,14 +199,9 @@ def seller_review_scores(star: Star) -> DataFrame:
     )
 
 
-def _fact_hot_keys(star: Star, keys: list[str]) -> dict[str, list]:
-    hot = hot_ids(star.fact_sales, keys)
-    return {k: [int(v) for v in vs] for k, vs in hot.items()}
-
-
 def sales_reporting_view(star: Star) -> DataFrame:
     """Each fact row with its date, customer, product and seller attributes."""
-    hot = _fact_hot_keys(star, ["customer_key", "product_key", "seller_key"])
+    hot = star.hot_keys()
     df = star.fact_sales.join(_days(star, "full_date", "year", "month"), "date_key", "left")
     df = enrich(df, star.dim_customer, "customer_key", ["customer_id", "customer_unique_id", "customer_state"], hot["customer_key"])
     df = enrich(df, star.dim_product, "product_key", ["product_id", "product_category_name_eng"], hot["product_key"])
@@ -237,15 +232,17 @@ def sales_cube(star: Star) -> DataFrame:
     The ``all_`` columns are true where a row sums over that attribute, which
     tells such a NULL from a missing value.
     """
-    date = F.col("date_key").cast("string")
-    month = F.concat_ws("-", F.substring(date, 1, 4), F.substring(date, 5, 2))
+    date = F.col("date_key")
+    month = F.when(date.isNotNull(), F.format_string("%04d-%02d", F.floor(date / 10000), F.floor(date / 100) % 100))
     # Rows of an order's product collapse on the map side before any join.
-    lines = (
-        star.fact_sales.groupBy(F.when(date.isNotNull(), month).alias("month"), "product_key", "customer_key", "order_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("item_revenue").alias("revenue"))
-        .join(star.dim_product.select("product_key", F.col("product_category_name_eng").alias("category")), "product_key")
-        .join(star.dim_customer.select("customer_key", F.col("customer_state").alias("state")), "customer_key")
+    lines = star.fact_sales.groupBy(month.alias("month"), "product_key", "customer_key", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("item_revenue").alias("revenue")
     )
+    hot = star.hot_keys()
+    products = star.dim_product.withColumnRenamed("product_category_name_eng", "category")
+    customers = star.dim_customer.withColumnRenamed("customer_state", "state")
+    lines = enrich(lines, products, "product_key", ["category"], hot["product_key"])
+    lines = enrich(lines, customers, "customer_key", ["state"], hot["customer_key"])
     cube = lines.cube("month", "category", "state").agg(
         (F.grouping("month") == 1).alias("all_months"),
         (F.grouping("category") == 1).alias("all_categories"),
@@ -281,7 +278,7 @@ def state_pair_flows(star: Star) -> DataFrame:
 
 def customer_seller_distance(star: Star) -> DataFrame:
     """Great-circle km between the customer and the seller of each fact row."""
-    hot = _fact_hot_keys(star, ["customer_key", "seller_key"])
+    hot = star.hot_keys()
     df = star.fact_sales.select("order_id", "customer_key", "seller_key")
     df = enrich(df, star.dim_customer, "customer_key", ["cust_lat", "cust_lng"], hot["customer_key"])
     df = enrich(df, star.dim_seller, "seller_key", ["seller_lat", "seller_lng"], hot["seller_key"])

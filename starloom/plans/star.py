@@ -87,7 +87,7 @@ def build_fact_sales(
 
     ``hot`` maps an id column to its very frequent ids (see
     :func:`starloom.operators.lookup.hot_ids`); when omitted it is measured
-    from a sample of ``raw``.  Rows are never merged: repeats stay repeats.
+    over ``raw``.  Rows are never merged: repeats stay repeats.
     """
     rows = fact_eligible(raw).select(
         "order_id", TS, "customer_id", "product_id", "seller_id", *FACT_MEASURES
@@ -132,6 +132,8 @@ class Star:
             raise TypeError("give the raw rows or all five tables")
         self._raw = raw
         self._tables = dict(tables)
+        self._hot: dict[str, list[str]] | None = None
+        self._hot_keys: dict[str, list[int]] | None = None
 
     def _table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -139,12 +141,28 @@ class Star:
             if name == "dim_date":
                 self._tables[name] = build_dim_date(raw)
             elif name == "fact_sales":
-                self._tables[name] = build_fact_sales(raw, self.dim_customer, self.dim_product, self.dim_seller)
+                self._tables[name] = build_fact_sales(raw, self.dim_customer, self.dim_product, self.dim_seller, self._hot_ids())
             else:
                 spec = next(e for e in ENTITIES if e.table == name)
                 self._tables[name] = build_entity_dim(raw, spec)
         return self._tables[name]
 
+    def _hot_ids(self) -> dict[str, list[str]]:
+        """Very frequent natural ids among the raw rows, found once."""
+        if self._hot is None:
+            self._hot = hot_ids(fact_eligible(self._raw), [e.id_col for e in ENTITIES])
+        return self._hot
+
+    def hot_keys(self) -> dict[str, list[int]]:
+        """Very frequent surrogate keys of the fact, per key column, without evaluating its joins."""
+        if self._hot_keys is None:
+            if self._raw is None:  # a stored fact, read as it is
+                self._hot_keys = hot_ids(self.fact_sales, [e.key_col for e in ENTITIES])
+            else:
+                named = {e: self.dimension(e).where(F.col(e.id_col).isin(self._hot_ids()[e.id_col])) for e in ENTITIES}
+                self._hot_keys = {e.key_col: [r[0] for r in rows.select(e.key_col).collect()] for e, rows in named.items()}
+        return self._hot_keys
+
     dim_date = property(lambda self: self._table("dim_date"))
     dim_customer = property(lambda self: self._table("dim_customer"))
     dim_product = property(lambda self: self._table("dim_product"))

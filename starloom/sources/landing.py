@@ -18,7 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,33 +63,26 @@ def land_raw(df: DataFrame, path: str) -> DataFrame:
     """
     rows = df.select(*RAW_NAMES)
     flag = _unlandable(rows)
-    good = rows.where(~flag)
-    (
-        good.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", "\r")  # never in a written row, so nothing is quoted
-        .option("escape", "\r")
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARKER)) for c in RAW_NAMES]
+    line = F.concat_ws(",", *fields)
+    # Each task writes one file, so its first row brings the header along.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = rows.where(~flag).select(F.when(first, F.concat(F.lit(HEADER + "\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
     return rows.where(flag)
 
 
-def _drop_file_first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _drop_file_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     previous = None
-    for pdf in batches:
-        if pdf.empty:
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        split = pdf["file_path"] + "\x00" + pdf["block_start"].astype(str)
-        starts = split.ne(split.shift())
-        starts.iloc[0] = split.iloc[0] != previous
-        previous = split.iloc[-1]
-        yield pdf.loc[~(starts & (pdf["block_start"] == 0)), ["value", "file_path"]]
+        path, block = batch.column("file_path"), batch.column("block_start")
+        moved = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(block[1:], block[:-1]))
+        first = (path[0].as_py(), block[0].as_py()) != previous
+        starts = np.append(first, moved.to_numpy(zero_copy_only=False))
+        previous = (path[-1].as_py(), block[-1].as_py())
+        yield batch.filter(pa.array(~(starts & (block.to_numpy() == 0)))).select(["value", "file_path"])
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -106,7 +101,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block_start"),
         )
     )
-    data = text.mapInPandas(_drop_file_first_lines, "value string, file_path string")
+    data = text.mapInArrow(_drop_file_first_lines, "value string, file_path string")
     return data.select("value", relative_source("file_path", path).alias("source_file"))
 
 
@@ -214,7 +209,7 @@ MALFORMED_LINE_REPORT_SQL = (
 LAND_EXTRACT_SQL = (
     f"SELECT {', '.join(RAW_NAMES)} FROM order_extract WHERE NOT ("
     + " OR ".join(
-        [f"coalesce(regexp_matches({c}, '[,\\r\\n\\x00]') OR {c} = '\\N', false)" for c in RAW_TEXT_COLUMNS]
+        [f"coalesce(regexp_matches({c}, '[,\\r\\n]') OR {c} = '\\N', false)" for c in RAW_TEXT_COLUMNS]
         + [f"coalesce(isnan({c}) OR isinf({c}), false)" for c in RAW_DOUBLE_COLUMNS]
     )
     + ")"

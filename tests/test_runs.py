@@ -95,3 +95,8 @@ def test_reset_empties_the_star_for_good(spark, tmp_path):
     first = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in refresh.reset_star(spark, "emptied_star", root).collect()}
     assert first == {"fact_sales": (2, 0)} | dict.fromkeys(("dim_date", "dim_customer", "dim_product", "dim_seller"), (1, 0))
     assert {r["rows_before"] for r in refresh.reset_star(spark, "emptied_star", root).collect()} == {0}
+
+
+def test_months_before_the_year_1000_keep_their_digits(spark):
+    raw = _raw(spark, [{"order_purchase_timestamp": "0999-01-02"}])
+    assert {r["month"] for r in reports.sales_cube(build_star(raw)).collect()} == {None, "0999-01"}

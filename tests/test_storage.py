@@ -62,6 +62,8 @@ def _odd_raw(spark):
         {**base, "order_id": "a", "customer_city": " spaced ", "price": 0.1 + 0.2, "cust_lat": -0.0},
         {**base, "order_id": "", "product_category_name": '"quoted"', "review_score": 1e-300},
         {**base, "order_id": "b", "seller_city": "são paulo", "price": 123456789.123456789},
+        {**base, "order_id": "#7", "customer_id": "# x"},
+        {**base, "order_id": '"', "customer_id": "\t"},
         base,
     ]
     bad = [
