@@ -21,7 +21,7 @@ from starloom.operators.quality import (
     sample_row,
 )
 from starloom.operators.keys import dense_keys_of
-from starloom.plans import analytics, baskets, customers, demand, guarded, integrity, places, profiling, reach, refresh, reports
+from starloom.plans import analytics, baskets, customers, demand, guarded, integrity, places, profiling, reach, recommend, refresh, reports
 from starloom.plans import star as star_plans
 from starloom.schemas import RAW_TABLE
 from starloom.session import join_path, warehouse_root
@@ -333,6 +333,7 @@ approx_distinct_customers_by_month = _report(analytics.approx_distinct_customers
 approx_price_quantiles_by_category = _report(analytics.approx_price_quantiles_by_category)
 approx_top_sellers = _report(analytics.approx_top_sellers)
 sampled_revenue_estimate = _report(analytics.sampled_revenue_estimate)
+recommend_products = _report(recommend.recommend_products)
 category_demand_forecast = _report(demand.category_demand_forecast)
 customer_identity_groups = _profile(analytics.customer_identity_groups)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.periods import as_of, periods
 from starloom.operators.quality import EmptyTableError
-from starloom.plans import baskets, demand, guarded, places, reach, spelling
+from starloom.plans import baskets, demand, guarded, places, reach, recommend, spelling
 from starloom.plans.star import Star, build_star
 from starloom.schemas import RAW_SCHEMA, STAR_TABLES
 
@@ -206,3 +206,24 @@ def test_misspelt_names_equal_a_search_of_all_pairs(spark):
             expected.append((state, city, n, right, distance))
     got = spelling.misspelt_city_names(customers).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr) and len(got) > 20
+
+
+def test_recommendations_hit_later_purchases_more_often_than_best_sellers(spark):
+    """Invented persons of four tastes, the largest of which fills the best-sellers list."""
+    draw, rows, later = random.Random(9), [], {}
+    for person in range(400):
+        taste = draw.choice([0, 0, 0, 1, 2, 3])
+        likes = [f"t{taste}-{int(15 * draw.random() ** 2)}" for _ in range(8)]
+        own = list(dict.fromkeys(likes))
+        later[f"u{person}"] = own.pop()
+        rows += [{"customer_id": f"c{person}-{k % 2}", "customer_unique_id": f"u{person}", "product_id": p, "order_id": f"o{person}-{k}"} for k, p in enumerate(own)]
+    rows += [{"customer_id": "firm", "customer_unique_id": "firm", "product_id": f"t{t}-{k}", "order_id": "bulk"} for t in range(4) for k in range(14)] * 5
+    got = recommend.recommend_products(build_star(raw_rows(spark, rows)), 5).toPandas()
+    bought = {(r["customer_unique_id"], r["product_id"]) for r in rows}
+    assert not bought & set(zip(got["customer_unique_id"], got["product_id"], strict=True))
+    assert got.groupby("customer_unique_id")["place"].apply(lambda p: sorted(p) == list(range(1, len(p) + 1))).all()
+    hits = sum(later.get(u) == p for u, p in zip(got["customer_unique_id"], got["product_id"], strict=True))
+    sellers = [p for p, _ in Counter(p for _, p in bought).most_common()]
+    plain = sum(later[u] in [p for p in sellers if (u, p) not in bought][:5] for u in later)
+    assert hits > 1.5 * plain and hits > 0.3 * len(later)
+    assert recommend.recommend_products(build_star(raw_rows(spark, rows[:0]))).count() == 0
