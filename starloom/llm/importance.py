@@ -76,13 +76,16 @@ def _weighed(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[
         total = np.concatenate([[0.0], np.cumsum(ratios[found], dtype=np.float64)])
         ngrams = np.maximum(np.diff(bounds) - 3, 0) + NEUTRAL
         weight = np.round(LENGTH * (total[bounds[1:]] - total[bounds[:-1]]) / ngrams, 6)
+        weight[ngrams == NEUTRAL] = -np.inf  # nothing speaks for such a text
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weight)], ["doc_id", "log_weight"])
 
 
 def importance(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every text; 0 for NULL, empty and tiny texts.
+    """``doc_id`` and ``log_weight`` of every text.
 
-    Without target texts there is nothing to compare with, and all weights are 0.
+    NULL, empty and tiny texts (under four bytes) have minus infinity, so they
+    are sampled last.  Without target texts there is nothing to compare with, and
+    all others have 0.  Equal rows are weighed alike, each for itself.
     """
     wanted, raw = ngram_counts(target), ngram_counts(docs)
     ratios = log_ratios(wanted, raw) if wanted.any() else np.zeros(BUCKETS, np.float32)

@@ -71,12 +71,15 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     return sample_good_texts(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
-def sample_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of the texts kept: as large a share as is good among the labelled."""
+def sample_good_texts(docs: DataFrame, labels: DataFrame, target_texts: int = TARGET_TEXTS) -> DataFrame:
+    """``doc_id`` and ``log_weight`` of the texts kept: as large a share as is good among the labelled.
+
+    At most ``target_texts`` good texts teach what to look for; all texts are weighed.
+    """
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     share = labels.agg(F.avg(good.cast("double"))).first()[0]
-    # So many good texts at most teach the target model, chosen by a hash of their ids.
-    ids = labels.where(good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TARGET_TEXTS)
+    # Those that teach are chosen by a hash of their ids.
+    ids = labels.where(good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(target_texts)
     target = docs.join(F.broadcast(ids), "doc_id")
     return importance.gumbel_top(importance.importance(docs, target), 1.0 if share is None else share)
 

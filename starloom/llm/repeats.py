@@ -115,7 +115,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return runs.where("again").select("doc_id", "first", "n").unionByName(strings.select("doc_id", "first", F.lit(1).alias("n")))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """Extend removed bytes to the characters that they belong to."""
+    character = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    return (np.bincount(character[gone], minlength=character[-1] + 1) > 0)[character]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
@@ -127,18 +133,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edge, [s["first"] for s in spans], 1)
             np.add.at(edge, [s["first"] + s["n"] - 1 + LENGTH for s in spans], -1)
             gone = np.cumsum(edge[:-1]) > 0
+            if whole_characters:
+                gone = _whole(text, gone)
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             rows.append((len(text), len(text) - len(kept), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])), kept))
         columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in columns)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Every text without the bytes that repeat earlier ones.
 
     Columns: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the remaining bytes, which may cut a character
-    in two).  NULL texts are empty; rows that share a ``doc_id`` need an order
+    in two unless ``whole_characters`` removes what is left of it).  NULL texts are empty; rows that share a ``doc_id`` need an order
     of their own before.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
@@ -147,4 +155,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # Only texts with repeats have to meet their spans.
     cut = texts.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
     whole = texts.join(ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return cut.unionByName(whole).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cut.unionByName(whole).mapInArrow(
+        lambda b: _cut(b, whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    )
