@@ -130,3 +130,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             last = max(last, first + 1)
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
