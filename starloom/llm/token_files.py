@@ -37,7 +37,7 @@ BLOCK = 256
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 #: Chunks to a file: about 16 MB, which a reader holds at once.
-CHUNKS_PER_FILE = 2
+CHUNKS_PER_FILE = 1
 
 
 def pack_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ def unpack_words(words: np.ndarray, first_word: np.ndarray, lengths: np.ndarray)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=BATCH_BYTES):
+    for batch in slices(batches, size=2 * BATCH_BYTES):
         ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
         lengths = np.diff(bounds)
         words, blocks = pack_words(ids, lengths)
