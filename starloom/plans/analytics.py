@@ -132,7 +132,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     e = reliable_checkpoint(_undirected(edges))
     signature = None
     while True:
-        e = reliable_checkpoint(_undirected(_small_star(_undirected(_large_star(e)))))
+        e = reliable_checkpoint(_undirected(_small_star(_large_star(e))))
         h = F.xxhash64("a", "b")
         sig = tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 31)))).first())
         if sig == signature:
