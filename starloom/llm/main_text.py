@@ -24,14 +24,19 @@ from starloom.llm.batches import ship_package, slices
 #: About so many pages, chosen by a hash of their ids, teach the weights.
 TRAINING_PAGES = 3_000
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>
-    |<[!?/][^>]*>
-    |<[a-z!/?][^<>]*\Z""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+def _markup(attributes: str) -> re.Pattern[str]:
+    return re.compile(
+        rf"""<!--.*?(?:-->|\Z)
+        |<(?P<raw>script|style|noscript|template|textarea|iframe|svg(?![^>]*/>))(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+        |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>{attributes})>
+        |<[!?/][^>]*>""",
+        re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )
+
+
+_MARKUP = _markup(r"""(?:[^>"']|"[^"]*"|'[^']*')*+""")
+_UNQUOTED = _markup("[^>]*")
+_CUT_OFF = re.compile(r"<(?:!--.*|[a-z!/?][^<>]*)(?P<name>)\Z", re.DOTALL | re.IGNORECASE)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,10 +50,30 @@ _ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|cooki
 Token = tuple[str, int, str, bool, bool, bool]
 
 
+def markup_of(html: str) -> Iterator[re.Match[str]]:
+    """Comments, scripts and tags in order, in time that grows with the page's length alone.
+
+    Quotes may hold a closing bracket, but once one stays open up to the end of
+    the page, tags end at the next bracket from there on.
+    """
+    pattern, last = _MARKUP, html.rfind(">")
+    at = html.find("<")
+    while 0 <= at < last:
+        tag = pattern.match(html, at)
+        if not tag and (tag := _UNQUOTED.match(html, at)):
+            pattern = _UNQUOTED
+        if tag:
+            yield tag
+        at = html.find("<", tag.end() if tag else at + 1)
+    if at >= 0 and (tag := _CUT_OFF.search(html, at)):
+        yield tag
+
+
 def tokens_of(html: str) -> list[Token]:
     """Tags and runs of words between them; comments, scripts and styles are neither."""
     found: list[Token] = []
     open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    depths: Counter[str] = Counter()  # open elements of each name
 
     def words(text: str) -> None:
         if text and not text.isspace():
@@ -58,7 +83,7 @@ def tokens_of(html: str) -> list[Token]:
             found.append(("space", 0, " ", False, *open_elements[-1][1:]))
 
     at = 0
-    for tag in _MARKUP.finditer(html):
+    for tag in markup_of(html):
         words(html[at : tag.start()])
         at = tag.end()
         if not tag["name"]:
@@ -66,10 +91,10 @@ def tokens_of(html: str) -> list[Token]:
         name = tag["name"].lower()
         _, main, aside = open_elements[-1]
         if tag["end"]:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0].split(".")[0] == name:
-                    del open_elements[depth:]
-                    break
+            closed = "" if depths[name] else name
+            while closed != name:
+                closed = open_elements.pop()[0].split(".")[0]
+                depths[closed] -= 1
             found.append((f"/{name}", 0, "", name not in _INLINE, main, aside))
             continue
         named = _CLASS.search(tag["rest"])
@@ -78,6 +103,7 @@ def tokens_of(html: str) -> list[Token]:
         aside = aside or name in _ASIDE or (name == "header" and not main) or any(map(_ASIDE_NAMES.search, _CLASS.findall(tag["rest"])))
         if name not in _VOID and not tag["rest"].endswith("/"):
             open_elements.append((full, main, aside))
+            depths[name] += 1
         found.append((full, 0, " " if name == "br" else "", name not in _INLINE, main, aside))
     words(html[at:])
     return found
