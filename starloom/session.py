@@ -1,8 +1,8 @@
 """Session helpers: where to cut lineage and where job outputs live.
 
-The library never changes the caller's session settings except one: when the
-session has no checkpoint folder and runs in local mode, a fresh local folder
-is used.  On a cluster the folder must come from ``spark.checkpoint.dir``
+The library leaves the caller's session settings as they are, except one: when
+the session has no checkpoint folder and runs in local mode, a fresh local
+folder is used.  On a cluster the folder must come from ``spark.checkpoint.dir``
 (shared storage), so lineage cuts survive the loss of any executor.
 """
 
@@ -36,10 +36,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+#: Frees the shuffle files of a query once it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    What was shuffled on the way is freed at once, as later steps read the
+    stored rows: a job of many steps needs disk for one of them at a time.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new frame, as a frame keeps the setting it was made under
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def staged_columns(df: DataFrame) -> DataFrame:

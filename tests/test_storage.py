@@ -14,6 +14,7 @@ from starloom.operators.quality import EmptyTableError, row_counts
 from starloom.plans import refresh
 from starloom.plans import star as sp
 from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_TABLES
+from starloom.session import reliable_checkpoint
 from starloom.sources import landing, warehouse
 
 from conftest import rows
@@ -166,3 +167,13 @@ def test_plans_avoid_python_udfs_and_single_partition_windows(spark, sf0001):
     rows_ = raw.where(F.col("seller_id").isNotNull()).select("seller_id", "order_purchase_timestamp", "seller_city")
     latest = latest_per_key(rows_, "seller_id", "order_purchase_timestamp", ["seller_city"])
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_checkpoints_free_what_they_shuffled_and_restore_the_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    stored = reliable_checkpoint(counts)
+    again = reliable_checkpoint(counts.join(stored, "k"))  # the first frame can still be used
+    assert again.count() == stored.count() == counts.count() == 7
+    assert spark.conf.get(setting) == before
