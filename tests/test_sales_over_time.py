@@ -227,3 +227,21 @@ def test_recommendations_hit_later_purchases_more_often_than_best_sellers(spark)
     plain = sum(later[u] in [p for p in sellers if (u, p) not in bought][:5] for u in later)
     assert hits > 1.5 * plain and hits > 0.3 * len(later)
     assert recommend.recommend_products(build_star(raw_rows(spark, rows[:0]))).count() == 0
+
+
+def test_candidates_are_listed_by_product_not_by_person(spark):
+    """Rows to be joined with purchases don't grow with the persons who share a taste."""
+    bought = spark.range(500).selectExpr("cast(id as int) number", "explode(array(cast(id % 5 as int), cast(id % 7 + 30 as int))) product_key")
+    categories = bought.select("product_key", (bought["product_key"] % 3).cast("string").alias("category")).distinct()
+    overall, by_category, along = recommend.candidates(bought, categories)
+    assert len(overall) == 12  # all products, so that the other lists have none to add
+    assert by_category.count() == 0 and along.count() == 0
+    more = spark.range(100, 160).selectExpr("cast(id % 2 as int) + 1000 number", "cast(id as int) product_key")
+    more = more.union(more.selectExpr("number + 10", "product_key")).union(bought)
+    categories = more.select("product_key", (more["product_key"] % 3).cast("string").alias("category")).distinct()
+    overall, by_category, along = recommend.candidates(more, categories)
+    listed = {(r["category"], r["product_key"]) for r in by_category.collect()}
+    beside = [(r["own"], r["product_key"]) for r in along.collect()]
+    assert 0 < len(beside) == len(set(beside)) <= 72 * recommend.CANDIDATES
+    assert not {p for _, p in listed | set(beside)} & set(overall)
+    assert not {(str(own % 3), p) for own, p in beside} & listed
