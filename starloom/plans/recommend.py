@@ -79,7 +79,7 @@ def _ranked(learned: DataFrame, categories: DataFrame, model: ALSModel, count: i
     lists = F.concat(*(F.coalesce(c, F.array()) for c in ("for_own", "for_category", "for_all")))
     score = lambda c: reduce(Column.__add__, (F.col("taste")[k] * c["traits"][k] for k in range(model.rank)))
     scored = F.sort_array(F.transform(lists, lambda c: F.struct((-score(c)).alias("worse"), c["product_key"].alias("product_key"))))
-    found = bought.crossJoin(F.broadcast(for_all)).select("number", "product_key", F.slice(scored, 1, F.col("owned").cast("int") + count - 1).alias("found"))
+    found = bought.crossJoin(F.broadcast(for_all)).select("number", "product_key", F.slice(scored, 1, F.col("owned").cast("int") + count).alias("found"))
     found = found.select("number", F.col("product_key").alias("own"), "found.product_key", "found.worse").repartition("number")
     # A purchase stands among the candidates without a score.
     own = F.array(F.struct(F.col("own").alias("product_key"), F.lit(None).cast("float").alias("worse")))

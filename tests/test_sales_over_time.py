@@ -245,3 +245,10 @@ def test_candidates_are_listed_by_product_not_by_person(spark):
     assert 0 < len(beside) == len(set(beside)) <= 72 * recommend.CANDIDATES
     assert not {p for _, p in listed | set(beside)} & set(overall)
     assert not {(str(own % 3), p) for own, p in beside} & listed
+
+
+def test_best_sellers_bought_before_cost_nobody_a_recommendation(spark):
+    """Made-up persons who each own one or two of the 25 products that are listed for everybody or their category."""
+    rows = [{"customer_id": f"c{k}", "customer_unique_id": f"u{k}", "product_id": f"p{(k * step) % 25}", "order_id": f"o{k}"} for k in range(50) for step in (1, 3)]
+    got = recommend.recommend_products(build_star(raw_rows(spark, rows))).toPandas()
+    assert (got.groupby("customer_unique_id").size() == 10).all() and got["customer_unique_id"].nunique() == 50
