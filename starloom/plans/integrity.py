@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import is_blank
+from starloom.operators.lookup import sent_if_few
 from starloom.plans.star import STAR_CTES, TS, Star
 from starloom.schemas import ENTITIES, RAW_NAMES
+from starloom.session import staged_columns
 
 # Reasons a raw row is left out of the fact, in the order they are tested.
 REJECT_REASONS = [
@@ -57,11 +59,12 @@ def fact_key_integrity(star: Star, raw: DataFrame) -> DataFrame:
         unique = stats["rows"] - n_ids
         checks.append((f"{spec.name}_keys_dense", dense))
         checks.append((f"{spec.name}_ids_unique", unique))
-    fact = star.fact_sales
+    # Two checks read the fact, and only its keys.
+    fact = staged_columns(star.fact_sales.select("date_key", *(spec.key_col for spec in ENTITIES)))
     flagged = fact
-    for spec in ENTITIES:
+    for spec in reversed(ENTITIES):
         keys = star.dimension(spec).select(spec.key_col).distinct().withColumn(f"_in_{spec.name}", F.lit(True))
-        flagged = flagged.join(keys, spec.key_col, "left")
+        flagged = flagged.join(sent_if_few(keys), spec.key_col, "left")
     days = F.broadcast(
         star.dim_date.where(F.col("date_key").isNotNull()).select("date_key").distinct().withColumn("_in_date", F.lit(True))
     )
@@ -74,8 +77,8 @@ def fact_key_integrity(star: Star, raw: DataFrame) -> DataFrame:
     )
     checks.append(("fact_keys_resolve", unresolved.count()))
     eligible = raw.where(F.col("order_id").isNotNull() & F.col(TS).isNotNull())
-    for spec in ENTITIES:
-        eligible = eligible.join(star.dimension(spec).select(spec.id_col), spec.id_col, "left_semi")
+    for spec in reversed(ENTITIES):
+        eligible = eligible.join(sent_if_few(star.dimension(spec).select(spec.id_col)), spec.id_col, "left_semi")
     checks.append(("fact_count_matches", abs(fact.count() - eligible.count())))
     return spark.createDataFrame(
         [(name, v == 0, int(v)) for name, v in checks], "check_name string, passed boolean, violations bigint"

@@ -131,13 +131,14 @@ def remap_fact(fact: DataFrame, old_dims: dict[str, DataFrame], new_dims: dict[s
     keys = [spec.key_col for spec in ENTITIES]
     hot = hot_ids(fact, keys)
     out = fact
-    for spec in ENTITIES:
+    for spec in reversed(ENTITIES):  # the largest one last: small ones leave the rows where they are
         remap = (
             old_dims[spec.table]
             .select(spec.id_col, F.col(spec.key_col).alias("_old"))
             .join(new_dims[spec.table].select(spec.id_col, F.col(spec.key_col).alias("_new")), spec.id_col)
             .select(F.col("_old").alias(spec.key_col), "_new")
         )
+        remap = reliable_checkpoint(remap)  # counted before it is joined
         out = enrich(out, remap, spec.key_col, ["_new"], hot[spec.key_col]).drop(spec.key_col).withColumnRenamed(
             "_new", spec.key_col
         )
