@@ -24,7 +24,7 @@ from starloom.functions.dates import date_key, purchase_date
 from starloom.operators.quality import check_non_empty, row_counts
 from starloom.plans.star import TS, Star, build_dim_date, build_entity_dim, build_fact_sales, fact_eligible
 from starloom.schemas import ENTITIES, RAW_TABLE, STAR_SCHEMAS, STAR_TABLES
-from starloom.session import join_path, staged_columns
+from starloom.session import join_path
 from starloom.sources.warehouse import write_orc
 
 LOG_SCHEMA = "refresh_no int, refreshed_at timestamp, table_name string, row_count bigint, load string"
@@ -53,6 +53,7 @@ def _stored(spark: SparkSession, folder: str, load: str) -> Star:
 def refresh(spark: SparkSession, raw: DataFrame, folder: str, allow_empty: bool = False) -> Star:
     """Build the star of ``raw``, check it, and put it in place of the current one.
 
+    Five loads read ``raw``, each its own columns, so it should be stored by column.
     Raises ``EmptyTableError`` at the first table without rows, the raw one
     included, and then leaves the current star as it is.  ``allow_empty`` leaves
     that check out.
@@ -63,8 +64,7 @@ def refresh(spark: SparkSession, raw: DataFrame, folder: str, allow_empty: bool
         return table
 
     load = f"load-{uuid.uuid4().hex}"
-    # Five loads read the raw rows: stored once by column, each reads only its own.
-    raw = staged_columns(checked(RAW_TABLE, raw))
+    checked(RAW_TABLE, raw)
 
     def store(name: str, table: DataFrame) -> DataFrame:
         path = join_path(folder, load, name)

@@ -57,11 +57,12 @@ def audit(spark: SparkSession, db: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, raw: DataFrame, db: str, root: str) -> DataFrame:
-    """Replace the stored star with the star of ``raw``; return the row counts."""
+    """Replace the stored star with the star of ``raw``; return the row counts.
+
+    Five loads read ``raw``, each its own columns, so it should be stored by column.
+    """
     check_non_empty([(RAW_TABLE, raw)])
     ensure_warehouse(spark, db, root)
-    # Five loads read the raw rows: stored once by column, each reads only its own.
-    raw = staged_columns(raw)
     overwrite_table(build_dim_date(raw), db, "dim_date")
     for spec in ENTITIES:
         overwrite_table(build_entity_dim(raw, spec), db, spec.table)
@@ -73,7 +74,8 @@ def load_star(spark: SparkSession, raw: DataFrame, db: str, root: str) -> DataFr
 
 def refresh_warehouse(spark: SparkSession, landing: str, db: str, root: str) -> DataFrame:
     """Full refresh: parse the landing folder and load the star from it."""
-    raw = register_raw(spark, landing, RAW_TABLE)
+    # Text would be parsed anew by each of the loads.
+    raw = staged_columns(register_raw(spark, landing, RAW_TABLE))
     return load_star(spark, raw, db, root)
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.functions.dates import purchase_date
-from starloom.plans import analytics, refresh, reports
+from starloom.plans import analytics, guarded, refresh, reports
 from starloom.plans.star import build_star
 from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
+from starloom.session import ensure_checkpoint_dir
 from starloom.sources import landing, warehouse
 from starloom.sources.extract import read_extract_with_delta
 
@@ -35,6 +37,16 @@ def test_upserts_at_once_equal_a_load_of_everything(spark, sf0001):
         assert rows(found.toPandas()) == rows(expected.select(found.columns).toPandas())
 
 
+def test_refreshes_read_stored_rows_where_they_are(spark, tmp_path):
+    """Rows that are stored by column already aren't written once more."""
+    raw = _raw(spark, [{}])
+    copies = lambda: glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/staged-*")
+    before = copies()
+    guarded.refresh(spark, raw, str(tmp_path / "guarded"))
+    refresh.load_star(spark, raw, "stored_rows", str(tmp_path / "stored"))
+    assert copies() == before
+
+
 def test_every_heavy_seller_is_listed(spark):
     raw = _raw(spark, [{"seller_id": f"s{k}"} for k in range(20)])
     got = analytics.approx_top_sellers(build_star(raw)).collect()
