@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import non_blank
 from starloom.operators.keys import assign_dense_key
 from starloom.operators.latest import latest_per_key
-from starloom.operators.lookup import enrich, hot_ids
+from starloom.operators.lookup import enrich, hot_ids, sent_if_few
 from starloom.operators.quality import check_non_empty, row_counts
 from starloom.plans.star import (
     TS,
@@ -110,16 +110,20 @@ def merge_dimension(existing: DataFrame, old_raw: DataFrame, batch: DataFrame, s
     """Type-1 upsert of ``batch`` into the stored dimension ``existing``.
 
     Equals the dimension built over ``old_raw`` plus ``batch``.  Only ids the
-    batch carries are re-decided: their old rows are found with a semi-join
-    and compete with the batch rows by the latest-row rule; every other id
+    batch carries are re-decided: their stored attributes are those of their
+    latest old row, so with its time, the only thing looked up in ``old_raw``,
+    they compete with the batch rows by the latest-row rule.  Every other id
     keeps its stored attributes.  Keys are renumbered over the merged ids.
     """
     cols = [spec.id_col, TS, *spec.attributes]
     incoming = batch.where(non_blank(spec.id_col)).select(*cols)
-    touched = incoming.select(spec.id_col).distinct()
-    previous = old_raw.where(non_blank(spec.id_col)).select(*cols).join(touched, spec.id_col, "left_semi")
+    touched = sent_if_few(incoming.select(spec.id_col).distinct())
+    # Read alike for both joins below, so that it is shuffled once for them.
+    stored = existing.where(F.col(spec.id_col).isNotNull()).select(spec.id_col, *spec.attributes)
+    times = old_raw.where(non_blank(spec.id_col)).groupBy(spec.id_col).agg(F.max(TS).alias(TS))
+    previous = stored.join(times.join(touched, spec.id_col, "left_semi"), spec.id_col).select(*cols)
     decided = latest_per_key(previous.unionByName(incoming), spec.id_col, TS, spec.attributes).drop(TS)
-    kept = existing.select(spec.id_col, *spec.attributes).join(touched, spec.id_col, "left_anti")
+    kept = stored.join(touched, spec.id_col, "left_anti")
     merged = kept.unionByName(decided)
     return assign_dense_key(merged, spec.id_col, spec.key_col).select(*spec.columns)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starloom import jobs
 from starloom.functions.dates import purchase_date
 from starloom.plans import analytics, guarded, refresh, reports
-from starloom.plans.star import build_star
-from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
+from starloom.plans.star import build_dim_customer, build_star
+from starloom.schemas import CUSTOMER, RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources import landing, warehouse
 from starloom.sources.extract import read_extract_with_delta
@@ -37,6 +37,18 @@ def test_upserts_at_once_equal_a_load_of_everything(spark, sf0001):
         assert rows(found.toPandas()) == rows(expected.select(found.columns).toPandas())
 
 
+def test_a_merge_needs_only_the_times_of_old_rows(spark):
+    """Latest rows win whichever side they are on, also with equal and missing times."""
+    day = lambda n: {"order_purchase_timestamp": n and f"2018-01-0{n}"}
+    seen = lambda name, city, n: {"customer_id": name, "customer_city": city} | day(n)
+    old = _raw(spark, [seen("a", "x", 1), seen("a", "y", 3), seen("b", "x", 2), seen("c", "z", 2), seen("d", "k", None), seen("e", "o", 1)])
+    batch = _raw(spark, [seen("a", "z", 2), seen("b", "y", 3), seen("c", "m", 2), seen("d", "j", None), seen("f", None, 1), seen("", "n", 1)])
+    got = refresh.merge_dimension(build_dim_customer(old), old.select("customer_id", "order_purchase_timestamp"), batch, CUSTOMER)
+    found = {r["customer_id"]: (r["customer_key"], r["customer_city"]) for r in got.collect()}
+    assert found == {"a": (1, "y"), "b": (2, "y"), "c": (3, "m"), "d": (4, "j"), "e": (5, "o"), "f": (6, None)}
+    assert rows(got.toPandas()) == rows(build_dim_customer(old.unionByName(batch)).toPandas())
+
+
 def test_refreshes_read_stored_rows_where_they_are(spark, tmp_path):
     """Rows that are stored by column already aren't written once more."""
     raw = _raw(spark, [{}])
