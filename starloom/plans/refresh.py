@@ -118,8 +118,7 @@ def merge_dimension(existing: DataFrame, old_raw: DataFrame, batch: DataFrame, s
     cols = [spec.id_col, TS, *spec.attributes]
     incoming = batch.where(non_blank(spec.id_col)).select(*cols)
     touched = sent_if_few(incoming.select(spec.id_col).distinct())
-    # Read alike for both joins below, so that it is shuffled once for them.
-    stored = existing.where(F.col(spec.id_col).isNotNull()).select(spec.id_col, *spec.attributes)
+    stored = existing.select(spec.id_col, *spec.attributes)
     times = old_raw.where(non_blank(spec.id_col)).groupBy(spec.id_col).agg(F.max(TS).alias(TS))
     previous = stored.join(times.join(touched, spec.id_col, "left_semi"), spec.id_col).select(*cols)
     decided = latest_per_key(previous.unionByName(incoming), spec.id_col, TS, spec.attributes).drop(TS)
