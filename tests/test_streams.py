@@ -38,3 +38,13 @@ def test_rows_are_hashed_without_a_check_for_null(spark):
     """A join on a hash that may be NULL would compute it twice for every stored row."""
     rows = spark.createDataFrame([], RAW_SCHEMA).select(loads._row_hash().alias("h"))
     assert not rows.schema["h"].nullable
+
+
+def test_late_rows_do_not_replace_newer_customers(spark, streamed):
+    def seen(name, city, day):
+        return {"customer_id": name, "customer_city": city, "order_purchase_timestamp": f"2018-01-0{day}"}
+
+    first = [seen("a", "x", 1), seen("a", "y", 3), seen("b", "x", 2), seen("", "n", 1)]
+    table = streamed(loads.start_customer_upserts, first, [seen("a", "z", 2), seen("b", "y", 3)], [seen("c", "m", 1), seen("b", "a", 3)])
+    found = {r["customer_id"]: r["customer_city"] for r in loads.read_customer_table(spark, table).collect()}
+    assert found == {"a": "y", "b": "a", "c": "m"}
