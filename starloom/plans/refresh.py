@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import non_blank
@@ -113,18 +113,25 @@ def merge_dimension(existing: DataFrame, old_raw: DataFrame, batch: DataFrame, s
     batch carries are re-decided: their stored attributes are those of their
     latest old row, so with its time, the only thing looked up in ``old_raw``,
     they compete with the batch rows by the latest-row rule.  Every other id
-    keeps its stored attributes.  Keys are renumbered over the merged ids.
+    keeps its stored attributes.  Keys are renumbered over the merged ids, and
+    the shuffle for that also brings each id's rows together.
     """
     cols = [spec.id_col, TS, *spec.attributes]
-    incoming = batch.where(non_blank(spec.id_col)).select(*cols)
-    touched = sent_if_few(incoming.select(spec.id_col).distinct())
-    stored = existing.select(spec.id_col, *spec.attributes)
-    times = old_raw.where(non_blank(spec.id_col)).groupBy(spec.id_col).agg(F.max(TS).alias(TS))
-    previous = stored.join(times.join(touched, spec.id_col, "left_semi"), spec.id_col).select(*cols)
-    decided = latest_per_key(previous.unionByName(incoming), spec.id_col, TS, spec.attributes).drop(TS)
-    kept = stored.join(touched, spec.id_col, "left_anti")
-    merged = kept.unionByName(decided)
-    return assign_dense_key(merged, spec.id_col, spec.key_col).select(*spec.columns)
+    # At most one row per id, so that a very frequent one doesn't fill a task.
+    incoming = latest_per_key(batch.where(non_blank(spec.id_col)).select(*cols), spec.id_col, TS, spec.attributes)
+    touched = sent_if_few(batch.where(non_blank(spec.id_col)).select(spec.id_col).distinct())
+    times = old_raw.where(non_blank(spec.id_col)).groupBy(spec.id_col).agg(F.max(TS).alias("_time"))
+    stored = existing.select(spec.id_col, *spec.attributes, F.lit(True).alias("_stored"))
+    sides = [stored, times.join(touched, spec.id_col, "left_semi"), incoming.withColumn("_stored", F.lit(False))]
+
+    def decide(rows: DataFrame) -> DataFrame:
+        time = F.max("_time").over(Window.partitionBy(spec.id_col))
+        timed = rows.withColumn(TS, F.when(F.col("_stored"), time).otherwise(F.col(TS)))
+        members = timed.where(F.col("_stored").isNotNull())  # the times have done their part
+        return latest_per_key(members.select(*cols), spec.id_col, TS, spec.attributes)
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    return assign_dense_key(rows, spec.id_col, spec.key_col, decide=decide).select(*spec.columns)
 
 
 def remap_fact(fact: DataFrame, old_dims: dict[str, DataFrame], new_dims: dict[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from starloom.operators.keys import assign_dense_key
+from starloom.operators.latest import latest_per_key
 from starloom.schemas import RAW_NAMES, RAW_SCHEMA
 from starloom.streaming import loads
 from starloom.streaming.sources import raw_stream
@@ -48,3 +50,9 @@ def test_late_rows_do_not_replace_newer_customers(spark, streamed):
     table = streamed(loads.start_customer_upserts, first, [seen("a", "z", 2), seen("b", "y", 3)], [seen("c", "m", 1), seen("b", "a", 3)])
     found = {r["customer_id"]: r["customer_city"] for r in loads.read_customer_table(spark, table).collect()}
     assert found == {"a": "y", "b": "a", "c": "m"}
+
+
+def test_ids_that_repeat_are_decided_before_they_are_numbered(spark):
+    rows = spark.range(100).selectExpr("format_string('%02d', id % 20) AS name", "id AS at")
+    keyed = assign_dense_key(rows, "name", "key", decide=lambda r: latest_per_key(r, "name", "at"))
+    assert sorted(map(tuple, keyed.select("key", "name", "at").collect())) == [(k + 1, f"{k:02d}", 80 + k) for k in range(20)]
