@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import enrich
-from starloom.plans import reports
-from starloom.plans.star import Star
-from starloom.schemas import STAR_SCHEMAS
+from starloom.plans import analytics, customers, reports
+from starloom.plans.star import Star, build_star
+from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
 
 
 @pytest.fixture
@@ -37,3 +37,39 @@ def test_subtotals_are_made_where_an_order_is(spark):
     """An order's rows are multiplied by the choices only after they were shuffled."""
     star = Star(**{name: spark.createDataFrame([], schema) for name, schema in STAR_SCHEMAS.items()})
     assert "Expand" not in plan(reports.sales_cube(star))
+
+
+def _made_up_star(spark) -> Star:
+    """Two persons' orders of two products; one customer has none."""
+    usual = {"order_purchase_timestamp": "2018-01-01", "seller_id": "s", "item_revenue": 2.0}
+    made = [
+        {"order_id": "o1", "customer_id": "a", "customer_unique_id": "u", "product_id": "p", "product_category_name_eng": "toys"},
+        {"order_id": "o1", "customer_id": "a", "customer_unique_id": "u", "product_id": "q"},
+        {"order_id": "o2", "customer_id": "b", "customer_unique_id": "v", "product_id": "q", "order_purchase_timestamp": "2018-02-01"},
+        {"customer_id": "c", "customer_unique_id": "w", "product_id": "q"},
+    ]
+    return build_star(spark.createDataFrame([tuple((usual | row).get(n) for n in RAW_NAMES) for row in made], RAW_SCHEMA))
+
+
+@pytest.fixture
+def read_once(spark):
+    """Evaluates a report over the made-up star, and checks that no row of the fact was built twice."""
+
+    def run(report) -> list[tuple]:
+        star, seen = _made_up_star(spark), spark.sparkContext.accumulator(0)
+
+        def count(_):
+            seen.add(1)
+            return True
+
+        counted = star.fact_sales.where(F.udf(count, "boolean")("order_id"))
+        found = report(Star(**dict(star.tables()) | {"fact_sales": counted})).collect()
+        assert seen.value == 3
+        return [tuple(row) for row in found]
+
+    return run
+
+
+def test_segments_read_the_fact_once(read_once):
+    found = read_once(lambda star: analytics.rfm_segments(customers.customer_rfm(star), k=2))
+    assert sorted(found) == [("u", 304, 1, 4.0, 1), ("v", 273, 1, 2.0, 2)]
