@@ -73,3 +73,8 @@ def read_once(spark):
 def test_segments_read_the_fact_once(read_once):
     found = read_once(lambda star: analytics.rfm_segments(customers.customer_rfm(star), k=2))
     assert sorted(found) == [("u", 304, 1, 4.0, 1), ("v", 273, 1, 2.0, 2)]
+
+
+def test_an_order_is_not_shuffled_for_each_distinct_count(spark):
+    star = _made_up_star(spark)
+    assert "Expand" not in plan(analytics.order_features(star))
