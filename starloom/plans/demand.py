@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.star import Star
-from starloom.session import ship_by_value
+from starloom.session import reliable_checkpoint, ship_by_value
 
 #: Days after which a past day counts half.
 HALF_LIFE = 120.0
@@ -54,7 +54,7 @@ def category_demand_forecast(star: Star, first_day: str = "2018-09-01", days: in
     sold = star.fact_sales.where(F.col("date_key") < until).groupBy("product_key", "date_key").agg(F.count(F.lit(1)).alias("items"))
     named = sold.join(star.dim_product.select("product_key", F.col("product_category_name_eng").alias("category")), "product_key")
     day = F.date_diff(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), F.lit(first_day).cast("date"))
-    daily = named.groupBy("category", day.alias("day")).agg(F.sum("items").alias("items"))
+    daily = reliable_checkpoint(named.groupBy("category", day.alias("day")).agg(F.sum("items").alias("items")))  # read twice
     # Every category is judged by the same days, also those before its first sale of late.
     start = daily.agg(F.min("day")).first()[0]
 

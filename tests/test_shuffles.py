@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import enrich
-from starloom.plans import analytics, customers, reports
+from starloom.plans import analytics, customers, demand, reports
 from starloom.plans.star import Star, build_star
 from starloom.schemas import RAW_NAMES, RAW_SCHEMA, STAR_SCHEMAS
 
@@ -75,6 +75,11 @@ def test_segments_read_the_fact_once(read_once):
     assert sorted(found) == [("u", 304, 1, 4.0, 1), ("v", 273, 1, 2.0, 2)]
 
 
+def test_forecasts_read_the_fact_once(read_once):
+    found = read_once(lambda star: demand.category_demand_forecast(star, "2018-03-01", 2))
+    assert {(category, day) for category, day, _ in found} == {(c, d) for c in ("toys", None) for d in ("2018-03-01", "2018-03-02")}
+
+
 def test_an_order_is_not_shuffled_for_each_distinct_count(spark):
     star = _made_up_star(spark)
     assert "Expand" not in plan(analytics.order_features(star))
