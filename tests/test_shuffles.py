@@ -80,6 +80,10 @@ def test_forecasts_read_the_fact_once(read_once):
     assert {(category, day) for category, day, _ in found} == {(c, d) for c in ("toys", None) for d in ("2018-03-01", "2018-03-02")}
 
 
+def test_unused_members_read_the_fact_once(read_once):
+    assert read_once(reports.unused_dimension_members) == [("customer", "c", 3)]
+
+
 def test_an_order_is_not_shuffled_for_each_distinct_count(spark):
     star = _made_up_star(spark)
     assert "Expand" not in plan(analytics.order_features(star))
