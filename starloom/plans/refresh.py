@@ -116,59 +116,58 @@ def merge_dimension(existing: DataFrame, old_raw: DataFrame, batch: DataFrame, s
     keeps its stored attributes.  Keys are renumbered over the merged ids, and
     the shuffle for that also brings each id's rows together.
     """
+    return _merged(existing, old_raw, batch, spec).select(*spec.columns)
+
+
+def _merged(existing: DataFrame, old_raw: DataFrame, batch: DataFrame, spec: EntitySpec) -> DataFrame:
+    """:func:`merge_dimension` with each member's earlier key as ``_old``, NULL for a new one."""
     cols = [spec.id_col, TS, *spec.attributes]
     # At most one row per id, so that a very frequent one doesn't fill a task.
     incoming = latest_per_key(batch.where(non_blank(spec.id_col)).select(*cols), spec.id_col, TS, spec.attributes)
     touched = sent_if_few(batch.where(non_blank(spec.id_col)).select(spec.id_col).distinct())
     times = old_raw.where(non_blank(spec.id_col)).groupBy(spec.id_col).agg(F.max(TS).alias("_time"))
-    stored = existing.select(spec.id_col, *spec.attributes, F.lit(True).alias("_stored"))
+    stored = existing.select(spec.id_col, *spec.attributes, F.lit(True).alias("_stored"), F.col(spec.key_col).alias("_old"))
     sides = [stored, times.join(touched, spec.id_col, "left_semi"), incoming.withColumn("_stored", F.lit(False))]
 
     def decide(rows: DataFrame) -> DataFrame:
-        time = F.max("_time").over(Window.partitionBy(spec.id_col))
-        timed = rows.withColumn(TS, F.when(F.col("_stored"), time).otherwise(F.col(TS)))
+        same_id = Window.partitionBy(spec.id_col)
+        time = F.when(F.col("_stored"), F.max("_time").over(same_id)).otherwise(F.col(TS))
+        timed = rows.withColumns({TS: time, "_old": F.max("_old").over(same_id)})
         members = timed.where(F.col("_stored").isNotNull())  # the times have done their part
-        return latest_per_key(members.select(*cols), spec.id_col, TS, spec.attributes)
+        return latest_per_key(members.select(*cols, "_old"), spec.id_col, TS, spec.attributes)
 
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
-    return assign_dense_key(rows, spec.id_col, spec.key_col, decide=decide).select(*spec.columns)
+    return assign_dense_key(rows, spec.id_col, spec.key_col, decide=decide).select(*spec.columns, "_old")
 
 
-def remap_fact(fact: DataFrame, old_dims: dict[str, DataFrame], new_dims: dict[str, DataFrame]) -> DataFrame:
+def remap_fact(fact: DataFrame, new_keys: dict[str, DataFrame]) -> DataFrame:
     """Rewrite the fact's entity keys from the old numbering to the new one.
 
-    Each remap table has one row per id (old key to new key); very frequent
-    keys are salted, so a hot customer or seller does not load one task.
+    ``new_keys`` has a table for each key column, with one row per old key: that
+    key and its ``_new`` one.  Very frequent keys are salted, so a hot customer or
+    seller does not load one task.
     """
-    keys = [spec.key_col for spec in ENTITIES]
-    hot = hot_ids(fact, keys)
+    hot = hot_ids(fact, [spec.key_col for spec in ENTITIES])
     out = fact
     for spec in reversed(ENTITIES):  # the largest one last: small ones leave the rows where they are
-        remap = (
-            old_dims[spec.table]
-            .select(spec.id_col, F.col(spec.key_col).alias("_old"))
-            .join(new_dims[spec.table].select(spec.id_col, F.col(spec.key_col).alias("_new")), spec.id_col)
-            .select(F.col("_old").alias(spec.key_col), "_new")
-        )
-        remap = reliable_checkpoint(remap)  # counted before it is joined
-        out = enrich(out, remap, spec.key_col, ["_new"], hot[spec.key_col]).drop(spec.key_col).withColumnRenamed(
-            "_new", spec.key_col
-        )
+        key = spec.key_col
+        out = enrich(out, new_keys[key], key, ["_new"], hot[key]).drop(key).withColumnRenamed("_new", key)
     return out.select(*fact.columns)
 
 
 def append_fact(
     old_fact: DataFrame,
     batch: DataFrame,
-    old_dims: dict[str, DataFrame],
+    new_keys: dict[str, DataFrame],
     new_dims: dict[str, DataFrame],
 ) -> DataFrame:
     """The fact over old rows plus ``batch``, keyed by the merged dimensions.
 
-    Earlier fact rows keep their values with renumbered keys; each eligible
-    batch row adds one row (re-sent rows are additions, not replacements).
+    Earlier fact rows keep their values with renumbered keys, see
+    :func:`remap_fact`; each eligible batch row adds one row (re-sent rows are
+    additions, not replacements).
     """
-    remapped = remap_fact(old_fact, old_dims, new_dims)
+    remapped = remap_fact(old_fact, new_keys)
     added = build_fact_sales(batch, new_dims["dim_customer"], new_dims["dim_product"], new_dims["dim_seller"])
     return remapped.unionByName(added)
 
@@ -181,13 +180,15 @@ def upsert_star(spark: SparkSession, old_raw: DataFrame, batch: DataFrame, db: s
     with renumbered keys plus the batch's rows.  Returns the row counts.
     """
     old = stored_star(spark, db)
-    old_dims = {spec.table: old.dimension(spec) for spec in ENTITIES}
-    # Materialise the merged dimensions first: the fact is remapped from the
-    # old ones, which the overwrite replaces.
-    new_dims = {
-        spec.table: merge_dimension(old_dims[spec.table], old_raw, batch, spec) for spec in ENTITIES
+    # Each merge is materialised, with the old keys that the overwrite replaces
+    # beside the new ones, so the fact is remapped without looking up any id.
+    merged = {spec: _merged(old.dimension(spec), old_raw, batch, spec) for spec in ENTITIES}
+    new_dims = {spec.table: rows.select(*spec.columns) for spec, rows in merged.items()}
+    new_keys = {
+        spec.key_col: rows.where(F.col("_old").isNotNull()).select(F.col("_old").alias(spec.key_col), F.col(spec.key_col).alias("_new"))
+        for spec, rows in merged.items()
     }
-    new_fact = append_fact(old.fact_sales, batch, old_dims, new_dims)
+    new_fact = append_fact(old.fact_sales, batch, new_keys, new_dims)
     staged_fact = reliable_checkpoint(new_fact)
     all_raw = old_raw.unionByName(batch)
     overwrite_table(build_dim_date(all_raw), db, "dim_date")

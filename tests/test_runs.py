@@ -49,6 +49,14 @@ def test_a_merge_needs_only_the_times_of_old_rows(spark):
     assert rows(got.toPandas()) == rows(build_dim_customer(old.unionByName(batch)).toPandas())
 
 
+def test_a_merge_keeps_the_old_keys_for_the_fact(spark):
+    """A fact gets its new keys from them, without a look at any id."""
+    old = _raw(spark, [{"customer_id": "b"}, {"customer_id": "d"}])
+    batch = _raw(spark, [{"customer_id": "a"}, {"customer_id": "d"}, {"customer_id": "d", "customer_city": "x"}])
+    got = refresh._merged(build_dim_customer(old), old, batch, CUSTOMER).collect()
+    assert {r["customer_id"]: (r["_old"], r["customer_key"]) for r in got} == {"a": (None, 1), "b": (1, 2), "d": (2, 3)}
+
+
 def test_refreshes_read_stored_rows_where_they_are(spark, tmp_path):
     """Rows that are stored by column already aren't written once more."""
     raw = _raw(spark, [{}])
